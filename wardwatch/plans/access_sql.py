@@ -110,3 +110,10 @@ SELECT CAST(row_number() OVER (ORDER BY refusals DESC, user_name) AS INTEGER) AS
        user_name, refusals
 FROM counts ORDER BY refusals DESC, user_name LIMIT 20
 """
+
+OUTCOME_COUNTS_BY_HOUR_SQL = f"""
+WITH {AUDIT_CTE}
+SELECT date_trunc('hour', received_at) AS window_start, outcome,
+       count(DISTINCT attempt_id) AS attempts
+FROM audit GROUP BY date_trunc('hour', received_at), outcome
+"""
