@@ -81,14 +81,19 @@ def coerce_text_to_long(c: Column | str) -> Column:
 
 
 def alternating_share(
-    values: Column | str, start: int = 0, end: int = 11, even: bool = True
+    values: Column | str,
+    start: int = 0,
+    end: int = 11,
+    even: bool = True,
+    total: Column | None = None,
 ) -> Column:
     """Share of the elements at even (or odd) 0-based positions within [start, end].
 
-    The part is the sum of the selected elements, the total the sum of all elements,
-    NULL elements counting 0. The result is '%' followed by (part / total) x 100 in
-    double precision rounded half to even; NULL when the array is NULL or empty or the
-    total is 0.
+    The part is the sum of the selected elements, NULL elements counting 0. The total
+    is the sum of all elements, or ``total`` when given (a figure the counts are a
+    share of, such as the working beds). The result is '%' followed by
+    (part / total) x 100 in double precision rounded half to even; NULL when the array
+    is NULL or empty or the total is 0 or NULL.
     """
     arr = _col(values)
     parity = 0 if even else 1
@@ -97,9 +102,10 @@ def alternating_share(
         arr, lambda x, i: (i >= start) & (i <= end) & (F.pmod(i, F.lit(2)) == parity)
     )
     part = F.aggregate(selected, zero, lambda acc, x: acc + F.coalesce(x, zero))
-    total = F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(x, zero))
+    if total is None:
+        total = F.aggregate(arr, zero, lambda acc, x: acc + F.coalesce(x, zero))
     pct = F.bround(part.cast("double") / total.cast("double") * F.lit(100.0), 0).cast("long")
     return F.when(
-        arr.isNotNull() & (F.size(arr) > 0) & (total != 0),
+        arr.isNotNull() & (F.size(arr) > 0) & F.coalesce(total != 0, F.lit(False)),
         F.concat(F.lit("%"), pct.cast("string")),
     )
