@@ -54,7 +54,13 @@ def export_report(
     out = with_report_metadata(report, title, at).coalesce(1)
     writer = out.write.mode("errorifexists").format(name)
     if name == "csv":
-        writer = writer.option("header", "true").option("encoding", "UTF-8")
+        # Building names carry meaningful leading and trailing spaces; keep them.
+        writer = (
+            writer.option("header", "true")
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     if name == "json":
         writer = writer.option("encoding", "UTF-8").option("ignoreNullFields", "false")
     writer.save(path)
@@ -66,5 +72,10 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     name = normalise_format(fmt)
     reader = spark.read.format(name).schema(schema)
     if name == "csv":
-        reader = reader.option("header", "true").option("encoding", "UTF-8")
+        reader = (
+            reader.option("header", "true")
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     return reader.load(path)
