@@ -14,23 +14,17 @@ from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.census import located_rooms, open_stays, real_patients
 from wardwatch.sources.tables import Tables
 
-# Written forms of a departure time: H:MM or HH:MM, optionally with seconds, padded.
-_TIME_PATTERN = r"^\s*([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\s*$"
+# Written forms of a departure time after trimming: H:MM or HH:MM, optionally with
+# seconds. Out-of-range or other text does not parse.
+_DEPARTURE_FORMAT = "yyyy-MM-dd H:mm[:ss]"
 
 
 def departure_time(date_col: str = "going_out_date", time_col: str = "going_out_time") -> Column:
     """The departure instant from the date and a readable time, else NULL."""
-    t = F.col(time_col)
-    readable = t.rlike(_TIME_PATTERN)
-    hours = F.regexp_extract(t, _TIME_PATTERN, 1).cast("int")
-    minutes = F.regexp_extract(t, _TIME_PATTERN, 2).cast("int")
-    seconds = F.coalesce(F.nullif(F.regexp_extract(t, _TIME_PATTERN, 3), F.lit("")).cast("int"), F.lit(0))
-    valid = readable & (hours < 24) & (minutes < 60) & (seconds < 60)
-    offset = hours * 3600 + minutes * 60 + seconds
-    start = F.col(date_col).cast("timestamp")
+    text = F.concat_ws(" ", F.col(date_col).cast("string"), F.trim(F.col(time_col)))
     return F.when(
-        F.col(date_col).isNotNull() & valid,
-        F.timestamp_seconds(F.unix_timestamp(start) + offset),
+        F.col(date_col).isNotNull() & F.col(time_col).isNotNull(),
+        F.try_to_timestamp(text, F.lit(_DEPARTURE_FORMAT)),
     )
 
 
@@ -79,10 +73,7 @@ def length_of_stay_percentiles(tables: Tables, accuracy_k: int = 400) -> DataFra
     """
     ended = departure_time()
     hours = (F.unix_timestamp(ended) - F.unix_timestamp("going_in_time")) / F.lit(3600.0)
-    measured = (
-        tables.stays.select("room_num", hours.alias("hours"))
-        .where(F.col("hours").isNotNull() & (F.col("hours") >= 0))
-    )
+    measured = tables.stays.select("room_num", hours.alias("hours")).where(F.col("hours") >= 0)
     per_room = measured.groupBy("room_num").agg(
         F.kll_sketch_agg_double("hours", accuracy_k).alias("sketch")
     )

@@ -26,7 +26,10 @@ def left_lookup(
     Left rows with a NULL key, or that ``skip`` marks, can never match. A plain hash
     shuffle would still send all of them to the single partition of the NULL key (most
     patients have no sponsor; failed requests have no user name), so they get a spread
-    routing value instead, while matching rows route by the key alone. The columns of
+    routing value instead, while matching rows route by the key alone. The routing value
+    is a hash of the whole row: deterministic, so a retried task routes rows the same
+    way and Spark can still reuse identical shuffles; exact copies share a partition,
+    which adaptive skew-join splitting divides if they are many. The columns of
     ``right`` other than its keys are added, NULL for unmatched rows; ``right`` should
     hold one row per key unless multiplying left rows is intended.
     """
@@ -34,7 +37,8 @@ def left_lookup(
     cannot = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in lkeys])
     if skip is not None:
         cannot = cannot | F.coalesce(skip, F.lit(False))
-    lhs = left.withColumn(_ROUTE, F.when(cannot, F.monotonically_increasing_id()))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    lhs = left.withColumn(_ROUTE, F.when(cannot, row_hash))
     rhs = right.withColumn(_ROUTE, F.lit(None).cast("long"))
     condition = reduce(
         lambda a, b: a & b, [lhs[lk] == rhs[rk] for lk, rk in zip(lkeys, rkeys)]

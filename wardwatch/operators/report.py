@@ -16,6 +16,7 @@ from wardwatch.functions.labels import building_label, label_position
 from wardwatch.functions.rates import percent_half_even, suffix_percent
 from wardwatch.operators.occupancy import (
     building_summary,
+    counter_columns as counter_names,
     with_building_rate,
     with_occupied_beds,
     with_type_rates,
@@ -43,22 +44,81 @@ def detail_rows(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return rated.withColumn("building_name", building_label("building_num", codes))
 
 
+def _total_rates(codes: Codes) -> dict[str, F.Column]:
+    og, oc, ot = F.col("occupied_general"), F.col("occupied_care"), F.col("occupied_total")
+    wg, wc = F.col("working_general"), F.col("working_care")
+    return {
+        "rate_general": suffix_percent(percent_half_even(og, wg)),
+        "rate_care": suffix_percent(percent_half_even(oc, wc)),
+        "rate_total": suffix_percent(percent_half_even(ot, wg + wc)),
+    }
+
+
+def report_rows(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Detail rows and the total row from a single aggregation over the summary.
+
+    Every summary row is emitted twice, once keyed by its building and once keyed as the
+    total, and one grouping sums both. The summary is therefore computed once however
+    the optimizer prunes columns, and the total row always exists: a single seed row
+    with no values joins the total group, so with no detail rows the sums are NULL.
+
+    Detail rows round their rates half up on exact ratios (workers left out of the type
+    rates, the headcount over all working beds for the building rate). The total row
+    rounds occupied over working beds half to even, workers and companions included.
+    Columns: ``__is_total`` (0 or 1), ``building_num`` and the report columns.
+    """
+    carried = ["stored_general", "stored_care", "working_general", "working_care",
+               *counter_names(codes), "headcount"]
+    spark = summary.sparkSession
+    real = summary.select("building_num", *carried, F.lit(False).alias("__seed"))
+    seed = spark.range(1).select(
+        F.lit(None).cast("long").alias("building_num"),
+        *[F.lit(None).cast("long").alias(c) for c in carried],
+        F.lit(True).alias("__seed"),
+    )
+    keyed = F.array(
+        F.struct(F.lit(0).alias("__is_total"), F.col("building_num"), F.col("__seed"), *carried),
+        F.struct(
+            F.lit(1).alias("__is_total"),
+            F.lit(None).cast("long").alias("building_num"),
+            F.col("__seed"),
+            *carried,
+        ),
+    )
+    grouped = (
+        real.unionByName(seed)
+        .select(F.explode(keyed).alias("r"))
+        .select("r.*")
+        .where((F.col("__is_total") == 1) | ~F.col("__seed"))
+        .groupBy("__is_total", "building_num")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in carried])
+    )
+    detail = detail_rows(grouped, codes)
+    is_total = F.col("__is_total") == 1
+    totals = _total_rates(codes)
+    return detail.withColumns(
+        {
+            "building_name": F.when(is_total, F.lit(codes.total_label)).otherwise(
+                F.col("building_name")
+            ),
+            **{k: F.when(is_total, v).otherwise(F.col(k)) for k, v in totals.items()},
+        }
+    ).select("__is_total", "building_num", *REPORT_COLUMNS)
+
+
 def total_row(details: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """The labelled total: column sums and overall rates rounded half to even.
+    """The labelled total over detail rows: column sums and overall rates.
 
     Sums are NULL when there are no detail rows; a rate is '0%' when its denominator is
-    0 or NULL. Rates here divide all occupied beds (workers and companions included) by
-    working beds.
+    0 or NULL.
     """
     sums = details.agg(*[F.sum(c).cast("long").alias(c) for c in NUMERIC_REPORT_COLUMNS])
-    og, oc, ot = F.col("occupied_general"), F.col("occupied_care"), F.col("occupied_total")
-    wg, wc = F.col("working_general"), F.col("working_care")
-    return sums.select(
+    return sums.withColumns(_total_rates(codes)).select(
         F.lit(codes.total_label).alias("building_name"),
         *NUMERIC_REPORT_COLUMNS,
-        suffix_percent(percent_half_even(og, wg)).alias("rate_general"),
-        suffix_percent(percent_half_even(oc, wc)).alias("rate_care"),
-        suffix_percent(percent_half_even(ot, wg + wc)).alias("rate_total"),
+        "rate_general",
+        "rate_care",
+        "rate_total",
     )
 
 
@@ -88,19 +148,19 @@ def numbered_by_building(summary: DataFrame) -> DataFrame:
 
 
 def assemble_report(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Detail rows in report order, then the total row; ``position`` numbers them."""
-    details = detail_rows(summary, codes)
-    detail_part = details.select(
-        F.lit(0).alias("__is_total"), "building_num", *REPORT_COLUMNS
-    )
-    total_part = total_row(details, codes).select(
-        F.lit(1).alias("__is_total"), F.lit(None).cast("long").alias("building_num"), *REPORT_COLUMNS
-    )
-    rows = detail_part.unionByName(total_part)
+    """Detail rows in report order, then the total row; ``position`` numbers them.
+
+    The window has no partition key: it runs over at most one row per building plus the
+    total, which the building dimension bounds.
+    """
     position = F.row_number().over(
         Window.orderBy(F.asc("__is_total"), *order_key(codes))
     ).cast("long")
-    return rows.withColumn("position", position).select(*REPORT_COLUMNS, "position")
+    return (
+        report_rows(summary, codes)
+        .withColumn("position", position)
+        .select(*REPORT_COLUMNS, "position")
+    )
 
 
 def occupancy_report(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -110,9 +170,8 @@ def occupancy_report(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
 
 def report_total_row(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The report's total row alone."""
-    return total_row(detail_rows(building_summary(tables, codes), codes), codes).select(
-        *REPORT_COLUMNS
-    )
+    rows = report_rows(building_summary(tables, codes), codes)
+    return rows.where(F.col("__is_total") == 1).select(*REPORT_COLUMNS)
 
 
 # Readable export headers: measure over room type, flattened into one name per column.

@@ -76,22 +76,25 @@ def read_table(
 ) -> DataFrame:
     """Read table ``name`` below ``source_dir`` with its declared schema.
 
-    Only the stored footer is inspected up front (no data is read); the returned
-    DataFrame is a lazy scan with the declared column names and types.
+    The folder is listed once; the stored schema comes from the file footers (no data is
+    read) and is checked before the scan is planned. Columns already stored in their
+    declared type pass through untouched, so filters and column pruning still reach
+    the Parquet reader; others are cast (a wider integer, or a wall-clock timestamp
+    read in the session time zone).
     """
     declared = schema or TABLE_SCHEMAS[name]
     path = table_path(source_dir, name, fmt)
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(name, stored, declared)
-    stored_names = {f.name.lower(): f.name for f in stored.fields}
-    read_schema = T.StructType(
-        [T.StructField(stored_names[f.name.lower()], f.dataType, True) for f in declared.fields]
-    )
-    df = spark.read.format(fmt).schema(read_schema).load(path)
-    renamed = {stored_names[f.name.lower()]: f.name for f in declared.fields}
-    if any(k != v for k, v in renamed.items()):
-        df = df.withColumnsRenamed(renamed)
-    return df
+    stored_df = spark.read.format(fmt).load(path)
+    check_schema(name, stored_df.schema, declared)
+    stored = {f.name.lower(): f for f in stored_df.schema.fields}
+    columns = []
+    for field in declared.fields:
+        found = stored[field.name.lower()]
+        column = F.col(f"`{found.name}`")
+        if found.dataType != field.dataType:
+            column = column.cast(field.dataType)
+        columns.append(column.alias(field.name))
+    return stored_df.select(*columns)
 
 
 class Tables:
