@@ -59,6 +59,8 @@ CASES = {
     "capacity_dropped_buildings": (diagnostics.capacity_dropped_buildings, occupancy_sql.CAPACITY_DROPPED_BUILDINGS_SQL),
     "uncategorised_occupants": (diagnostics.uncategorised_occupants, occupancy_sql.UNCATEGORISED_OCCUPANTS_SQL),
     "sponsor_problems": (diagnostics.sponsor_problems, occupancy_sql.SPONSOR_PROBLEMS_SQL),
+    "stale_open_stays": (diagnostics.stale_open_stays, occupancy_sql.STALE_OPEN_STAYS_SQL),
+    "bed_return_discrepancies": (diagnostics.bed_return_discrepancies, bed_returns_sql.BED_RETURN_DISCREPANCIES_SQL),
     "occupancy_report": (report.occupancy_report, occupancy_sql.OCCUPANCY_REPORT_SQL),
     "report_total_row": (report.report_total_row, occupancy_sql.REPORT_TOTAL_ROW_SQL),
     "report_order": (report.report_order, occupancy_sql.REPORT_ORDER_SQL),

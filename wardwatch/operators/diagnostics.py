@@ -106,3 +106,63 @@ def sponsor_problems(patient: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFr
     return joined.select(
         "patient_num", "kinship_patient_num", problem.alias("problem")
     ).where(F.col("problem").isNotNull())
+
+
+def stale_open_stays(
+    tables: Tables, min_days: int = 30, as_of: F.Column | None = None
+) -> DataFrame:
+    """Open stays that began at least ``min_days`` whole days before ``as_of``.
+
+    Visits whose last stay was never closed keep counting in the census for as long as
+    the admission stays flagged present; this lists them for follow-up. ``as_of``
+    defaults to the latest going_in_time of the stays table, the data's own "now",
+    evaluated once as a scalar subquery. open_days is whole days from going_in_time to
+    ``as_of``.
+    """
+    stays = tables.stays
+    now = as_of if as_of is not None else stays.agg(F.max("going_in_time")).scalar()
+    open_days = F.datediff(now, F.col("going_in_time"))
+    return (
+        stays.where(_open_condition())
+        .select(
+            "patient_num",
+            "arival_serial",
+            "room_num",
+            "going_in_time",
+            open_days.cast("long").alias("open_days"),
+        )
+        .where(F.col("open_days") >= min_days)
+    )
+
+
+def _open_condition() -> F.Column:
+    from wardwatch.operators.census import is_open
+
+    return is_open()
+
+
+def bed_return_discrepancies(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Each ward's latest bed return against the working beds of its rooms.
+
+    One row per ward with a return: the latest return (as in
+    ``latest_bed_return_per_ward``), the working beds counted from the room table
+    (general and care rooms in service, NULL beds as 0, 0 for a ward without rooms),
+    and difference = reported - working, NULL when the report cannot be read. Only wards
+    whose report is unreadable or differs from the room table are listed.
+    """
+    from wardwatch.operators.bed_returns import latest_per_ward
+    from wardwatch.operators.capacity import ward_beds
+
+    latest = latest_per_ward(tables.bed_returns)
+    beds = ward_beds(tables.room, codes).select("f_w_code", "working_beds")
+    joined = latest.join(beds, "f_w_code", "left").withColumn(
+        "working_beds", F.coalesce(F.col("working_beds"), F.lit(0).cast("long"))
+    )
+    return joined.select(
+        "f_w_code",
+        "return_id",
+        "reported_at",
+        F.col("beds").alias("reported_beds"),
+        "working_beds",
+        (F.col("beds") - F.col("working_beds")).alias("difference"),
+    ).where(F.col("difference").isNull() | (F.col("difference") != 0))

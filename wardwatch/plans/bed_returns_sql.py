@@ -68,3 +68,22 @@ ranked AS (
 )
 SELECT f_w_code, return_id, reported_at, beds_text_int AS beds FROM ranked WHERE rn = 1
 """
+
+BED_RETURN_DISCREPANCIES_SQL = f"""
+WITH {CLEAN_CTE},
+ranked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY f_w_code
+                                   ORDER BY reported_at DESC, return_id DESC) AS rn
+    FROM cleaned c WHERE f_w_code IS NOT NULL
+),
+beds AS (
+    SELECT f_w_code, CAST(SUM(CASE WHEN room_case = 0 AND room_type IN (1, 2)
+                                   THEN COALESCE(bed_count, 0) ELSE 0 END) AS BIGINT) AS working_beds
+    FROM room WHERE f_w_code IS NOT NULL GROUP BY f_w_code
+)
+SELECT r.f_w_code, r.return_id, r.reported_at, r.beds_text_int AS reported_beds,
+       COALESCE(b.working_beds, 0) AS working_beds,
+       r.beds_text_int - COALESCE(b.working_beds, 0) AS difference
+FROM ranked r LEFT JOIN beds b ON b.f_w_code = r.f_w_code
+WHERE r.rn = 1 AND (r.beds_text_int IS NULL OR r.beds_text_int <> COALESCE(b.working_beds, 0))
+"""

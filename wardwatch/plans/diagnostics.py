@@ -30,3 +30,11 @@ def uncategorised_occupants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sponsor_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     return diag.sponsor_problems(tables_of(spark, source_dir).patient)
+
+
+def stale_open_stays(spark: SparkSession, source_dir: str, min_days: int = 30) -> DataFrame:
+    return diag.stale_open_stays(tables_of(spark, source_dir), min_days)
+
+
+def bed_return_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diag.bed_return_discrepancies(tables_of(spark, source_dir))

@@ -334,3 +334,14 @@ LOAD_HOSPITAL_TABLES_SQL = "\nUNION ALL\n".join(
         "patient_going_in_room", "association_in_room", "users", "requests", "bed_returns",
     )
 )
+
+STALE_OPEN_STAYS_SQL = """
+SELECT patient_num, arival_serial, room_num, going_in_time,
+       CAST(date_diff('day', CAST(going_in_time AS DATE),
+                      CAST((SELECT max(going_in_time) FROM patient_going_in_room) AS DATE)) AS BIGINT)
+           AS open_days
+FROM patient_going_in_room s
+WHERE s.going_out_date IS NULL AND (s.going_out_time IS NULL OR s.going_out_time = '')
+  AND date_diff('day', CAST(going_in_time AS DATE),
+                CAST((SELECT max(going_in_time) FROM patient_going_in_room) AS DATE)) >= 30
+"""
