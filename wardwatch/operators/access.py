@@ -47,13 +47,16 @@ def parse_login_requests(requests: DataFrame) -> DataFrame:
     member. The name is the value of the key spelled exactly ``username`` (the last one
     if it repeats), unchanged. ``status`` is INVALID_BODY, MISSING_INPUT or NULL. The
     ``credential`` column is internal: drop it before writing anything out.
+
+    Rows repeating an attempt_id are copies, so bodies are parsed first and the narrow
+    parsed rows de-duplicated with a hash aggregate: the long bodies never reach a
+    shuffle, and nothing is sorted.
     """
-    unique = requests.dropDuplicates(["attempt_id"])
     body = F.col("body")
     keys = F.json_object_keys(body)
     parsed = F.from_json(body, _FIELDS, {"mode": "PERMISSIVE"})
     valid = keys.isNotNull() & (F.size(keys) > 0) & parsed.isNotNull()
-    with_fields = unique.select(
+    with_fields = requests.select(
         "attempt_id",
         "received_at",
         valid.alias("__valid"),
@@ -74,7 +77,7 @@ def parse_login_requests(requests: DataFrame) -> DataFrame:
     status = F.when(~F.col("__valid"), F.lit("INVALID_BODY")).when(missing, F.lit("MISSING_INPUT"))
     return with_fields.select(
         "attempt_id", "received_at", "user_name", "credential", status.alias("status")
-    )
+    ).distinct()
 
 
 def account_names(users: DataFrame) -> DataFrame:

@@ -242,9 +242,10 @@ def census_exclusions(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame
     stays = open_stays(tables.stays).select(*visit, "room_num")
     placeholder = F.col("patient_num") == codes.placeholder_patient
 
+    # Patient numbers are unique, so this lookup cannot multiply stays.
     known = tables.patient.select(
         F.col("patient_num").alias("__p"), F.lit(True).alias("known_patient")
-    ).distinct()
+    )
     admissions = tables.patient_in.groupBy(*visit).agg(
         F.bool_or(F.coalesce(F.col("present_in") == 1, F.lit(False))).alias("any_present")
     )
