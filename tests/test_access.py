@@ -147,3 +147,12 @@ def test_top_refused_ties_by_name(spark):
     )
     rows = top_refused_users(audit, limit=2).orderBy("position").collect()
     assert [(r.position, r.user_name, r.refusals) for r in rows] == [(1, "a", 2), (2, "b", 2)]
+
+
+def test_first_account_rows_pick_lowest_group(spark):
+    _, users = _frames(spark)
+    from wardwatch.operators.access import first_account_rows
+
+    got = {r.user_name: (r.group_code, r.credential) for r in first_account_rows(users).collect()}
+    assert got["dup"] == (1001, "a")
+    assert got["u3"] == (None, "t3")

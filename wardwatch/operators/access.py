@@ -179,6 +179,20 @@ def first_account_per_name(users: DataFrame) -> DataFrame:
     return account_names(users).select("user_name", "group_code", "accounts")
 
 
+def first_account_rows(users: DataFrame) -> DataFrame:
+    """One whole account row per exact user name, chosen deterministically.
+
+    Where a single lookup would take an arbitrary row among duplicate names, this takes
+    the row with the lowest non-NULL group code (ties by credential), so the choice
+    never depends on storage order. The credential stays inside; drop it before output.
+    """
+    from wardwatch.operators.shape import first_match
+
+    return first_match(
+        users, ["user_name"], [F.col("group_code").isNull(), F.col("group_code")]
+    )
+
+
 def duplicate_accounts(users: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """User names held by two or more accounts, with their distinct group codes."""
     codes_sorted = F.array_sort(F.collect_set("group_code"))
