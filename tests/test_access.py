@@ -55,6 +55,8 @@ REQUESTS = [
     (18, '{"password": "t1", "username": "\\u0075\\u0031"}'),
     (19, _body(" u1", "t1")),
     (20, _body("u1", None)),
+    (21, "{'username': 'u1', 'password': 't1'}"),
+    (22, '{"username": "u1", "username": "u2", "password": "t2"}'),
     (1, _body("u1", "t1")),  # a copy of attempt 1
 ]
 
@@ -79,6 +81,8 @@ EXPECTED = {
     18: ("OK", 1010),
     19: ("UNKNOWN_USER", None),
     20: ("MISSING_INPUT", None),
+    21: ("INVALID_BODY", None),
+    22: ("GROUP_DENIED", None),
 }
 
 
@@ -115,8 +119,8 @@ def test_parsed_names_are_unchanged(spark):
 def test_group_membership(spark):
     requests, users = _frames(spark)
     got = {r.attempt_id: r.in_group for r in group_membership_check(requests, users, 1011).collect()}
-    assert got[3] is True
-    assert sum(got.values()) == 1
+    assert got[3] is True and got[22] is True
+    assert sum(got.values()) == 2
     assert all(v is not None for v in got.values())
 
 

@@ -29,7 +29,14 @@ from wardwatch.operators.joins import left_lookup
 
 REFUSED_OUTCOMES = ("UNKNOWN_USER", "BAD_CREDENTIAL", "GROUP_DENIED", "UNDETERMINED")
 
-_FIELDS = "username VARIANT, password VARIANT"
+_FIELDS = "username VARIANT, password VARIANT, __corrupt STRING"
+# Strict JSON: single-quoted strings are not JSON; a body Spark cannot parse strictly
+# lands in the corrupt-record column.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "__corrupt",
+}
 
 
 def _string_member(parsed: Column, key: str) -> Column:
@@ -54,8 +61,13 @@ def parse_login_requests(requests: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     keys = F.json_object_keys(body)
-    parsed = F.from_json(body, _FIELDS, {"mode": "PERMISSIVE"})
-    valid = keys.isNotNull() & (F.size(keys) > 0) & parsed.isNotNull()
+    parsed = F.from_json(body, _FIELDS, _JSON_OPTIONS)
+    valid = (
+        keys.isNotNull()
+        & (F.size(keys) > 0)
+        & parsed.isNotNull()
+        & parsed.getField("__corrupt").isNull()
+    )
     with_fields = requests.select(
         "attempt_id",
         "received_at",
