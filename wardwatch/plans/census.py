@@ -71,11 +71,11 @@ def approx_distinct_census_patients(spark: SparkSession, source_dir: str) -> Dat
 
     Patients are first sketched per room (HyperLogLog, merged map-side), the room
     sketches are joined to located rooms and merged per building, so no step gathers a
-    building's patients in one place. Relative error is about 1.6% (lgConfigK 12).
+    building's patients in one place. Relative error is about 0.8% (lgConfigK 14).
     """
     t = tables_of(spark, source_dir)
     per_room = ops.census_visits(t).groupBy("room_num").agg(
-        F.hll_sketch_agg("patient_num", 12).alias("sketch")
+        F.hll_sketch_agg("patient_num", 14).alias("sketch")
     )
     rooms = ops.located_rooms(t).select("room_num", "building_num").distinct()
     return (

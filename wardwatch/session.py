@@ -17,7 +17,12 @@ from pyspark.sql import SparkSession
 #   measured size is under the threshold, and skewed partitions (a hot room, the shared
 #   front-desk account) are split across tasks.
 # * UTC keeps timestamps equal to the wall-clock values stored in the tables.
+# * Streaming state lives in RocksDB: the audit de-duplicates attempt ids without a
+#   watermark, so its state grows with the stream and must not sit on the JVM heap.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
