@@ -49,17 +49,19 @@ def discharges_by_day(tables: Tables) -> DataFrame:
 def arrivals_by_day(arrival: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Visits per calendar day, identified patients and placeholder visits apart.
 
-    Repeated rows count once: rows are reduced to distinct (day, serial, patient) first,
-    which also spreads the placeholder patient's visits over the shuffle by serial.
+    Repeated rows count once: rows are first reduced to distinct (day, serial, patient),
+    which spreads the placeholder patient's visits over the shuffle by serial. Rows that
+    share a visit serial are copies, so after that step each serial is one row and only
+    the identified-patient count needs a distinct aggregate.
     """
     placeholder = F.col("patient_num") == codes.placeholder_patient
     visits = arrival.select(
         F.to_date("arival_time").alias("arrival_date"), "arival_serial", "patient_num"
     ).distinct()
     return visits.groupBy("arrival_date").agg(
-        F.count_distinct("arival_serial").alias("arrivals"),
+        F.count(F.lit(1)).alias("arrivals"),
         F.count_distinct(F.when(~placeholder, F.col("patient_num"))).alias("identified_patients"),
-        F.count_distinct(F.when(placeholder, F.col("arival_serial"))).alias("placeholder_arrivals"),
+        F.count_if(placeholder).alias("placeholder_arrivals"),
     )
 
 
