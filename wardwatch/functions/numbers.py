@@ -55,6 +55,17 @@ NUMBER_PATTERN = (
 )
 
 
+# 2**63 as a double. A double d fits a signed 64-bit integer after truncation exactly
+# when -2**63 <= d < 2**63; Spark's cast would saturate 2**63 itself to the maximum.
+_TWO_POW_63 = 9.223372036854775808e18
+
+
+def _to_long_in_range(x: Column) -> Column:
+    """Truncate a double toward zero; NULL for NaN, infinities and out-of-range values."""
+    fits = (x >= F.lit(-_TWO_POW_63)) & (x < F.lit(_TWO_POW_63))
+    return F.when(fits, x.try_cast("long"))
+
+
 def zero_if_null(c: Column | str) -> Column:
     """NULL becomes 0."""
     return F.coalesce(_col(c), F.lit(0).cast("long"))
@@ -63,7 +74,7 @@ def zero_if_null(c: Column | str) -> Column:
 def coerce_double_to_long(c: Column | str) -> Column:
     """Round half to even; NULL for NaN, infinities and out-of-range values."""
     x = _col(c).cast("double")
-    return F.when(~F.isnan(x), F.bround(x, 0).try_cast("long"))
+    return _to_long_in_range(F.bround(x, 0))
 
 
 def coerce_decimal_to_long(c: Column | str) -> Column:
@@ -77,7 +88,7 @@ def coerce_text_to_long(c: Column | str) -> Column:
     trimmed = F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
     readable = trimmed.rlike(NUMBER_PATTERN)
     as_double = F.regexp_replace(trimmed, "_", "").try_cast("double")
-    return F.when(readable, as_double.try_cast("long"))
+    return F.when(readable, _to_long_in_range(as_double))
 
 
 def alternating_share(
