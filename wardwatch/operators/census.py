@@ -39,7 +39,7 @@ CENSUS_COLUMNS = (
 )
 
 
-def is_open(stays: DataFrame | None = None) -> Column:
+def is_open() -> Column:
     """A stay is open when it has no departure date and no departure time.
 
     An empty time string counts as no time (the source system stores NULL as ''); a

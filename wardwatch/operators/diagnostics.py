@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.capacity import bed_capacity
-from wardwatch.operators.census import census_visits, empty_buildings, located_rooms
+from wardwatch.operators.census import census_visits, empty_buildings, is_open, located_rooms
 from wardwatch.operators.occupancy import occupancy_counters, room_occupancy
 from wardwatch.sources.tables import Tables
 
@@ -123,7 +123,7 @@ def stale_open_stays(
     now = as_of if as_of is not None else stays.agg(F.max("going_in_time")).scalar()
     open_days = F.datediff(now, F.col("going_in_time"))
     return (
-        stays.where(_open_condition())
+        stays.where(is_open())
         .select(
             "patient_num",
             "arival_serial",
@@ -135,12 +135,6 @@ def stale_open_stays(
     )
 
 
-def _open_condition() -> F.Column:
-    from wardwatch.operators.census import is_open
-
-    return is_open()
-
-
 def bed_return_discrepancies(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Each ward's latest bed return against the working beds of its rooms.
 

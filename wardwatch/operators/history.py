@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.codes import DEFAULT_CODES, Codes
-from wardwatch.operators.census import located_rooms, open_stays, real_patients
+from wardwatch.operators.census import is_open, located_rooms, real_patients
 from wardwatch.sources.tables import Tables
 
 # Written forms of a departure time after trimming: H:MM or HH:MM, optionally with
@@ -113,7 +113,7 @@ def daily_census_history(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFr
     patients = real_patients(tables.patient, codes).select("patient_num")
     placed = (
         tables.stays.where(
-            F.col("going_out_date").isNotNull() | open_stays_condition()
+            F.col("going_out_date").isNotNull() | is_open()
         )
         .where(F.col("patient_num") != codes.placeholder_patient)
         .join(patients, "patient_num", "left_semi")
@@ -159,8 +159,3 @@ def daily_census_history(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFr
         F.explode(F.sequence(F.col("day"), until)).alias("census_date"),
         F.col("occupied").cast("long").alias("occupied"),
     )
-
-
-def open_stays_condition() -> Column:
-    time = F.col("going_out_time")
-    return F.col("going_out_date").isNull() & (time.isNull() | (time == F.lit("")))

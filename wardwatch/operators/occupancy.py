@@ -61,9 +61,6 @@ def building_headcount(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFram
     return occupancy_counters(tables, codes).select("building_num", "headcount")
 
 
-SUMMARY_NUMERIC = (*CAPACITY_COLUMNS,)
-
-
 def building_summary(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The report's numeric detail rows, one per building.
 
