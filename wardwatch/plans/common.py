@@ -16,9 +16,10 @@ def write_table(df: DataFrame, path: str | None, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (or a new work folder) and read it back.
 
     Writing cuts the lineage: the returned DataFrame scans the written files, so a
-    lost executor never forces the upstream joins to run again.
+    lost executor never forces the upstream joins to run again. An existing ``path`` is
+    an error; nothing already there is replaced.
     """
     spark = df.sparkSession
     target = path or work_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -13,7 +13,7 @@ from wardwatch.operators.access import (
 )
 from wardwatch.session import work_folder
 from wardwatch.sources.tables import read_table
-from wardwatch.streaming.common import overwrite_each_batch, run_available, stream_table
+from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
 
 
 def classify_stream(attempts: DataFrame, users: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -108,7 +108,8 @@ def streaming_outcome_counts_by_hour(
     """Distinct attempts per (clock hour, outcome), kept current as requests arrive.
 
     A stateful aggregation without watermark, so late requests still count in their
-    own hour; each batch rewrites the (hours x outcomes) table in complete mode.
+    own hour. Each micro-batch appends the groups it changed (update mode) to a change
+    table, and the result is the latest row per (hour, outcome).
     """
     base = None if output and checkpoint else work_folder(spark, "stream-outcomes-by-hour")
     output = output or f"{base}/table"
@@ -119,9 +120,9 @@ def streaming_outcome_counts_by_hour(
         .agg(F.count(F.lit(1)).alias("attempts"))
     )
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(output))
+        .foreachBatch(append_changes(output))
     )
     run_available(writer)
-    return spark.read.parquet(output)
+    return latest_rows(spark, output, ["window_start", "outcome"], counts.schema)

@@ -7,19 +7,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.numbers import coerce_text_to_long
 from wardwatch.session import work_folder
-from wardwatch.streaming.common import run_available, stream_table
-
-
-def _write_latest(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "f_w_code",
-            F.col("latest.return_id").alias("return_id"),
-            F.col("latest.reported_at").alias("reported_at"),
-            coerce_text_to_long(F.col("latest.beds_text")).alias("beds"),
-        ).write.mode("overwrite").parquet(path)
-
-    return write
+from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
 
 
 def bed_returns_upsert_stream(
@@ -33,8 +21,10 @@ def bed_returns_upsert_stream(
 
     The keyed state is a streaming max over (reported_at, return_id) per ward, so a
     late return replaces the stored one only when it is newer, or equally new with a
-    greater id. Max is idempotent: a batch replayed after a restart changes nothing.
-    Each batch writes the keyed table (one row per ward) in complete mode.
+    greater id. Each micro-batch appends the wards whose latest return changed (update
+    mode), with the cleaned count, to a change table; the table keyed by ward is the
+    latest row per ward. Max is idempotent and appends are tagged by batch, so a batch
+    replayed after a restart changes nothing.
     """
     base = None if output and checkpoint else work_folder(spark, "stream-bed-returns")
     output = output or f"{base}/table"
@@ -44,11 +34,17 @@ def bed_returns_upsert_stream(
         .where(F.col("f_w_code").isNotNull())
         .groupBy("f_w_code")
         .agg(F.max(F.struct("reported_at", "return_id", "beds_text")).alias("latest"))
+        .select(
+            "f_w_code",
+            F.col("latest.return_id").alias("return_id"),
+            F.col("latest.reported_at").alias("reported_at"),
+            coerce_text_to_long(F.col("latest.beds_text")).alias("beds"),
+        )
     )
     writer = (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_latest(output))
+        .foreachBatch(append_changes(output))
     )
     run_available(writer)
-    return spark.read.parquet(output)
+    return latest_rows(spark, output, ["f_w_code"], latest.schema)

@@ -10,7 +10,7 @@ from wardwatch.operators.census import is_open, located_rooms, present_admission
 from wardwatch.plans.common import write_table
 from wardwatch.session import work_folder
 from wardwatch.sources.tables import Tables
-from wardwatch.streaming.common import overwrite_each_batch, run_available, stream_table
+from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
 
 
 def visit_weights(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -52,8 +52,10 @@ def streaming_census_by_building(
     """Census rows per building, maintained as stays stream in; returns the table.
 
     The fixed tables are reduced once, before the stream starts, to per-visit and
-    per-room weights and written next to the checkpoint, so each micro-batch joins
-    its stays with two compact tables instead of re-running the fixed joins.
+    per-room weights and written to a new work folder, so each micro-batch joins its
+    stays with two compact tables instead of re-running the fixed joins. Each batch
+    appends the buildings whose count changed; the result is the latest row per
+    building.
     """
     base = work_folder(spark, "stream-census")
     output = output or f"{base}/table"
@@ -73,9 +75,9 @@ def streaming_census_by_building(
         .agg(F.sum(F.col("visit_weight") * F.col("room_weight")).cast("long").alias("headcount"))
     )
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(output))
+        .foreachBatch(append_changes(output))
     )
     run_available(writer)
-    return spark.read.parquet(output)
+    return latest_rows(spark, output, ["building_num"], counts.schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardwatch.schemas import TABLE_SCHEMAS
@@ -45,14 +47,46 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def overwrite_each_batch(path: str):
-    """A foreachBatch function that replaces the table at ``path`` with the batch.
+BATCH_COLUMN = "batch_id"
 
-    Used with complete output mode, where every batch holds the whole current result;
-    replaying a batch after a restart writes the same table again.
+
+def append_changes(path: str):
+    """A foreachBatch function that appends each batch's changed rows to ``path``.
+
+    Used with update output mode: every micro-batch holds the new values of the keys it
+    changed. Rows are tagged with the batch id, and nothing is ever deleted; a batch
+    replayed after a restart appends the same rows again, which ``latest_rows`` reads
+    as one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode(
+            "append"
+        ).parquet(path)
 
     return write
+
+
+def latest_rows(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType
+) -> DataFrame:
+    """The current keyed table: for each key, its row from the latest batch.
+
+    ``schema`` gives the columns (keys and values) of an empty result, for a stream that
+    has written nothing yet.
+    """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(path)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = changes.groupBy(*keys).agg(
+        F.max(F.struct(BATCH_COLUMN, *values)).alias("__latest")
+    )
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
