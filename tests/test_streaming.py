@@ -100,3 +100,25 @@ def test_bed_return_upsert_is_not_applied_twice(spark, data_root, scratch):
     result = bed_returns_upsert_stream(spark, source, output=out, checkpoint=ckpt)
     expected = batch_bed_returns.latest_bed_return_per_ward(spark, odd)
     assert _sorted(result) == _sorted(expected)
+
+
+def test_census_resumes_and_matches_the_batch_headcount(spark, data_root, scratch):
+    from wardwatch.plans import occupancy as batch_occupancy
+    from wardwatch.streaming.census import streaming_census_by_building
+
+    odd = os.path.join(data_root, "odd")
+    source = f"{scratch}/src"
+    os.makedirs(source)
+    for name in ("patient_in", "arrival", "patient", "room", "ward", "building"):
+        shutil.copy(f"{odd}/{name}.parquet", f"{source}/{name}.parquet")
+    chunks = _split_table(
+        spark, odd, "patient_going_in_room", f"{scratch}/chunks", 3, ["going_in_time"]
+    )
+    table_dir = f"{source}/patient_going_in_room.parquet"
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _publish(chunks, table_dir, 1)
+    streaming_census_by_building(spark, source, output=out, checkpoint=ckpt)
+    _publish(chunks, table_dir, 3)
+    result = streaming_census_by_building(spark, source, output=out, checkpoint=ckpt, max_files_per_trigger=1)
+    expected = batch_occupancy.building_headcount(spark, odd)
+    assert _sorted(result) == _sorted(expected)
