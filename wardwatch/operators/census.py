@@ -139,8 +139,14 @@ def with_companion_flag(df: DataFrame, companions: DataFrame) -> DataFrame:
 
 
 def classified_visits(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """``census_visits`` with sponsor_rank, has_companion and the six-way category."""
-    visits = with_companion_flag(with_sponsor(census_visits(tables, codes), tables.patient), tables.companions)
+    """``census_visits`` with sponsor_rank, has_companion and the six-way category.
+
+    The companion flag is joined first: the visits are already partitioned by patient
+    number after the patient join, so only the companion table moves. The sponsor
+    lookup (by the sponsor's number) comes last.
+    """
+    flagged = with_companion_flag(census_visits(tables, codes), tables.companions)
+    visits = with_sponsor(flagged, tables.patient)
     return visits.withColumn(
         "category",
         occupant_category("rank", "kinship_patient_num", "sponsor_rank", codes),
