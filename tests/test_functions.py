@@ -116,3 +116,17 @@ def test_report_metadata_formats(spark):
         "2024-03-05 07:08",
         "2024-03-05 07:08:09",
     )
+
+
+def test_coerce_integers_by_column_type(spark):
+    from wardwatch.functions.numbers import coerce_integers
+
+    df = spark.createDataFrame(
+        [(3, 2.5, Decimal("-2.7"), "1,234.9", "keep"), (None, float("nan"), None, "n/a", "x")],
+        "i int, d double, m decimal(12,3), t string, other string",
+    )
+    cleaned = coerce_integers(df, ["i", "d", "m", "t"]).collect()
+    assert [tuple(r) for r in cleaned] == [(3, 2, -2, 1234, "keep"), (None, None, None, None, "x")]
+    zeros = coerce_integers(df, ["i", "d", "m", "t"], or_zero=True).collect()
+    assert tuple(zeros[1]) == (0, 0, 0, 0, "x")
+    assert coerce_integers(df, ["t"]).schema["t"].dataType.simpleString() == "bigint"

@@ -120,3 +120,33 @@ def alternating_share(
         arr.isNotNull() & (F.size(arr) > 0) & F.coalesce(total != 0, F.lit(False)),
         F.concat(F.lit("%"), pct.cast("string")),
     )
+
+
+def coerce_column_to_long(df_type, c: Column | str) -> Column:
+    """Clean one column into BIGINT by the rule of its Spark type (see the module)."""
+    from pyspark.sql import types as T
+
+    column = _col(c)
+    if isinstance(df_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return column.cast("long")
+    if isinstance(df_type, (T.FloatType, T.DoubleType)):
+        return coerce_double_to_long(column)
+    if isinstance(df_type, T.DecimalType):
+        return coerce_decimal_to_long(column)
+    if isinstance(df_type, T.StringType):
+        return coerce_text_to_long(column)
+    raise TypeError(f"cannot clean a column of type {df_type.simpleString()} into integers")
+
+
+def coerce_integers(df, columns: list[str], or_zero: bool = False):
+    """Replace the named columns of ``df`` by their cleaned BIGINT values.
+
+    Each column is cleaned by the rule of its type; unreadable values become NULL, or 0
+    with ``or_zero``. Other columns are untouched.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cleaned = {}
+    for name in columns:
+        value = coerce_column_to_long(types[name], name)
+        cleaned[name] = zero_if_null(value) if or_zero else value
+    return df.withColumns(cleaned)
