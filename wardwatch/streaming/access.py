@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +12,22 @@ from wardwatch.operators.access import (
     account_names,
     parse_login_requests,
 )
+from wardwatch.plans.common import write_table
 from wardwatch.session import work_folder
 from wardwatch.sources.tables import read_table
 from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
 
 
-def classify_stream(attempts: DataFrame, users: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """The audit outcome for a stream of parsed attempts against a fixed users table.
+def account_lookups(
+    users: DataFrame, base: str, codes: Codes = DEFAULT_CODES
+) -> tuple[DataFrame, DataFrame]:
+    """The two account summaries the audit joins against, built once for a stream.
 
-    Same rules as ``operators.access.classify_attempts``; the account summaries are
-    static sides of stream-static left joins.
+    Each is written to ``base``, hash-partitioned on its join keys and kept (memory,
+    spilling to disk), so micro-batches neither re-aggregate the accounts table nor
+    shuffle the summaries again; a lost executor's share is rebuilt from the files.
     """
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = account_names(users).select(
         F.col("user_name").alias("__name"),
         F.col("group_code").alias("__lowest_group"),
@@ -33,6 +39,27 @@ def classify_stream(attempts: DataFrame, users: DataFrame, codes: Codes = DEFAUL
         "allowed_group",
         F.lit(True).alias("__cred_ok"),
     )
+    names = (
+        write_table(names, f"{base}/account_names", "account-names")
+        .repartition(parts, "__name")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    creds = (
+        write_table(creds, f"{base}/account_credentials", "account-credentials")
+        .repartition(parts, "__cname", "__cred")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return names, creds
+
+
+def classify_stream(
+    attempts: DataFrame, names: DataFrame, creds: DataFrame, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
+    """The audit outcome for a stream of parsed attempts.
+
+    Same rules as ``operators.access.classify_attempts``; the account summaries from
+    ``account_lookups`` are the static sides of stream-static left joins.
+    """
     looked = F.col("status").isNull()
     joined = attempts.join(
         creds,
@@ -58,17 +85,29 @@ def classify_stream(attempts: DataFrame, users: DataFrame, codes: Codes = DEFAUL
 
 
 def audit_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming audit rows, one per attempt id over the whole stream.
+    spark: SparkSession,
+    source_dir: str,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Streaming audit rows, one per attempt over the whole stream, and the kept lookups.
 
-    Copies of an attempt are dropped by streaming de-duplication on attempt_id. It has
-    no watermark, so a copy or a first arrival is handled correctly however late it
-    comes; the seen ids live in the state store in the checkpoint folder.
+    Copies of an attempt are dropped by streaming de-duplication of the parsed rows. It
+    has no watermark, so a copy or a first arrival is handled correctly however late it
+    comes; the seen attempts live in the state store in the checkpoint folder.
     """
     requests = stream_table(spark, source_dir, "requests", max_files_per_trigger)
     users = read_table(spark, source_dir, "users")
-    return classify_stream(parse_login_requests(requests), users)
+    names, creds = account_lookups(users, base)
+    return classify_stream(parse_login_requests(requests), names, creds), [names, creds]
+
+
+def _run_and_release(writer, kept: list[DataFrame]) -> None:
+    try:
+        run_available(writer)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def streaming_access_audit(
@@ -84,17 +123,17 @@ def streaming_access_audit(
     keeps the source offsets and the seen attempt ids, so a restart with the same
     ``checkpoint`` resumes without losing or repeating attempts.
     """
-    base = None if output and checkpoint else work_folder(spark, "stream-access-audit")
+    base = work_folder(spark, "stream-access-audit")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
+    audit, kept = audit_stream(spark, source_dir, base, max_files_per_trigger)
     writer = (
-        audit_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.format("parquet")
+        audit.writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    run_available(writer)
+    _run_and_release(writer, kept)
     return spark.read.parquet(output)
 
 
@@ -111,18 +150,17 @@ def streaming_outcome_counts_by_hour(
     own hour. Each micro-batch appends the groups it changed (update mode) to a change
     table, and the result is the latest row per (hour, outcome).
     """
-    base = None if output and checkpoint else work_folder(spark, "stream-outcomes-by-hour")
+    base = work_folder(spark, "stream-outcomes-by-hour")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    counts = (
-        audit_stream(spark, source_dir, max_files_per_trigger)
-        .groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "outcome")
-        .agg(F.count(F.lit(1)).alias("attempts"))
-    )
+    audit, kept = audit_stream(spark, source_dir, base, max_files_per_trigger)
+    counts = audit.groupBy(
+        F.date_trunc("hour", "received_at").alias("window_start"), "outcome"
+    ).agg(F.count(F.lit(1)).alias("attempts"))
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(append_changes(output))
     )
-    run_available(writer)
+    _run_and_release(writer, kept)
     return latest_rows(spark, output, ["window_start", "outcome"], counts.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,20 @@ def streaming_census_by_building(
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
     tables = Tables(spark, source_dir)
-    visits = write_table(visit_weights(tables, codes), f"{base}/visit_weights", "visit-weights")
-    rooms = write_table(room_weights(tables), f"{base}/room_weights", "room-weights")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, then hash-partitioned on the join keys and kept (memory, spilling to
+    # disk): each micro-batch shuffles only its own stays to meet them, and a lost
+    # executor's share is rebuilt from the written files.
+    visits = (
+        write_table(visit_weights(tables, codes), f"{base}/visit_weights", "visit-weights")
+        .repartition(parts, "patient_num", "arival_serial")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rooms = (
+        write_table(room_weights(tables), f"{base}/room_weights", "room-weights")
+        .repartition(parts, "room_num")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     stays = (
         stream_table(spark, source_dir, "patient_going_in_room", max_files_per_trigger)
         .where(is_open() & (F.col("patient_num") != codes.placeholder_patient))
@@ -79,5 +92,9 @@ def streaming_census_by_building(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(append_changes(output))
     )
-    run_available(writer)
+    try:
+        run_available(writer)
+    finally:
+        visits.unpersist()
+        rooms.unpersist()
     return latest_rows(spark, output, ["building_num"], counts.schema)
