@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.capacity import bed_capacity
 from wardwatch.operators.census import census_visits, empty_buildings, is_open, located_rooms
-from wardwatch.operators.occupancy import occupancy_counters, room_occupancy
+from wardwatch.operators.occupancy import building_headcount, occupancy_counters, room_occupancy
 from wardwatch.sources.tables import Tables
 
 
 def vanished_buildings(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Buildings that are neither empty by the loose test nor in the census."""
-    counted = occupancy_counters(tables, codes).select("building_num")
+    counted = building_headcount(tables, codes).select("building_num")
     return (
         tables.building.select("building_num")
         .join(empty_buildings(tables, codes), "building_num", "left_anti")

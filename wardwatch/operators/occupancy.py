@@ -57,8 +57,20 @@ def occupancy_by_category(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataF
 
 
 def building_headcount(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """All census rows per building, whatever the category or room type."""
-    return occupancy_counters(tables, codes).select("building_num", "headcount")
+    """All census rows per building, whatever the category or room type.
+
+    Needs no categories, so it skips the sponsor and companion lookups: visits are
+    counted per room, and each located room row adds its room's count.
+    """
+    per_room = census_visits(tables, codes).groupBy("room_num").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rooms = located_rooms(tables).select("room_num", "building_num")
+    return (
+        per_room.join(rooms, "room_num")
+        .groupBy("building_num")
+        .agg(F.sum("n").cast("long").alias("headcount"))
+    )
 
 
 def building_summary(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
