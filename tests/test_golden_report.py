@@ -70,3 +70,12 @@ def test_total_row_equals_column_sums(spark):
     details, total = rows[:-1], rows[-1]
     for i in range(1, 23):
         assert total[i] == sum(r[i] for r in details)
+
+
+def test_standalone_total_row_agrees(spark):
+    from wardwatch.operators.occupancy import building_summary
+    from wardwatch.operators.report import detail_rows, total_row
+
+    tables = make_tables(spark, golden_rows())
+    standalone = total_row(detail_rows(building_summary(tables))).collect()
+    assert [tuple(r) + (5,) for r in standalone] == [EXPECTED[-1]]

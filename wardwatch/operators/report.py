@@ -1,9 +1,10 @@
 """The bed-occupancy report: detail rows per building, a total row, order and export.
 
 Detail rows come from ``building_summary`` (at most one row per building), so every
-step after it works on a table bounded by the building dimension. The total row is a
-global aggregate over the detail rows, which yields one row even when there are none.
-Row numbers come from one window over those bounded rows.
+step after it works on a table bounded by the building dimension. Detail rows and the
+total row come out of one aggregation over the summary (``report_rows``), so the census
+behind it runs once, and the total row exists even when there are no detail rows. Row
+numbers come from one window over those bounded rows.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def detail_rows(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return rated.withColumn("building_name", building_label("building_num", codes))
 
 
-def _total_rates(codes: Codes) -> dict[str, F.Column]:
+def _total_rates() -> dict[str, F.Column]:
     og, oc, ot = F.col("occupied_general"), F.col("occupied_care"), F.col("occupied_total")
     wg, wc = F.col("working_general"), F.col("working_care")
     return {
@@ -95,7 +96,7 @@ def report_rows(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     )
     detail = detail_rows(grouped, codes)
     is_total = F.col("__is_total") == 1
-    totals = _total_rates(codes)
+    totals = _total_rates()
     return detail.withColumns(
         {
             "building_name": F.when(is_total, F.lit(codes.total_label)).otherwise(
@@ -113,7 +114,7 @@ def total_row(details: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     0 or NULL.
     """
     sums = details.agg(*[F.sum(c).cast("long").alias(c) for c in NUMERIC_REPORT_COLUMNS])
-    return sums.withColumns(_total_rates(codes)).select(
+    return sums.withColumns(_total_rates()).select(
         F.lit(codes.total_label).alias("building_name"),
         *NUMERIC_REPORT_COLUMNS,
         "rate_general",
