@@ -92,21 +92,23 @@ def building_summary(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     return occupied.select(*columns).unionByName(zeros)
 
 
-def with_occupied_beds(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Add capacity_total and occupied_general / _care / _total.
+def occupied(type_name: str, codes: Codes = DEFAULT_CODES) -> F.Column:
+    """Occupied beds of one room type: the six categories plus companions.
 
-    Occupied beds add the six categories and the companions of each room type; workers
-    count here, uncategorised occupants do not.
+    Workers count here; uncategorised occupants do not.
     """
-    def occupied(type_name: str) -> F.Column:
-        parts = [F.col(f"{c}_{type_name}") for c in (*codes.categories, "companion")]
-        return sum(parts[1:], parts[0])
+    parts = [F.col(f"{c}_{type_name}") for c in (*codes.categories, "companion")]
+    return sum(parts[1:], parts[0])
+
 
+def with_occupied_beds(summary: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Add capacity_total and occupied_general / _care / _total."""
+    capacity = sum((F.col(c) for c in CAPACITY_COLUMNS[1:]), F.col(CAPACITY_COLUMNS[0]))
     return summary.withColumns(
         {
-            "capacity_total": sum((F.col(c) for c in CAPACITY_COLUMNS[1:]), F.col(CAPACITY_COLUMNS[0])),
-            "occupied_general": occupied("general"),
-            "occupied_care": occupied("care"),
+            "capacity_total": capacity,
+            "occupied_general": occupied("general", codes),
+            "occupied_care": occupied("care", codes),
         }
     ).withColumn("occupied_total", F.col("occupied_general") + F.col("occupied_care"))
 
@@ -164,11 +166,13 @@ def consistent_occupancy_rates(tables: Tables, codes: Codes = DEFAULT_CODES) ->
     serves every rate, and empty buildings keep their real capacity. A rate is NULL when
     its denominator is 0.
     """
-    occupied = with_occupied_beds(occupancy_counters(tables, codes).withColumns(
-        {c: F.lit(0).cast("long") for c in CAPACITY_COLUMNS}
-    ), codes).select("building_num", "occupied_general", "occupied_care")
+    beds = occupancy_counters(tables, codes).select(
+        "building_num",
+        occupied("general", codes).alias("occupied_general"),
+        occupied("care", codes).alias("occupied_care"),
+    )
     capacity = bed_capacity(tables, codes).select("building_num", "working_general", "working_care")
-    joined = capacity.join(occupied, "building_num", "left").fillna(
+    joined = capacity.join(beds, "building_num", "left").fillna(
         0, subset=["occupied_general", "occupied_care"]
     )
     wg, wc = F.col("working_general"), F.col("working_care")
