@@ -1,4 +1,4 @@
-"""Every job with a fixed result, compared with its reference SQL run in DuckDB."""
+"""Every job with a fixed result, compared with its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def connections(data_root):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, connections, name, dataset):
+def test_job_matches_expected_sql(spark, data_root, connections, name, dataset):
     job, sql = CASES[name]
     result = job(spark, os.path.join(data_root, dataset))
     assert diff(result, connections[dataset], sql) is None

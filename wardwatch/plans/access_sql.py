@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-audit jobs.
+"""Expected-result SQL (DuckDB dialect) for the access-audit jobs.
 
 A body is valid when it is JSON whose top level is an object with at least one member;
 a member counts only when its value is a JSON string.

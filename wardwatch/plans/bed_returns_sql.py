@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bed-return jobs.
+"""Expected-result SQL (DuckDB dialect) for the bed-return jobs.
 
 The text rule is spelled out with DuckDB's own functions: Arabic-Indic and extended
 Arabic-Indic digits (the non-ASCII digits ward systems write) are translated, commas

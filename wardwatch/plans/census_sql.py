@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the census jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the census jobs return.
 
 Each constant is a standalone query over the source tables registered as views under
 their own names. Tests run it in DuckDB and compare its rows with the Spark job's. The

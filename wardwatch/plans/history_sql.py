@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the time-series jobs and the sponsor-chain walk."""
+"""Expected-result SQL (DuckDB dialect) for the time-series jobs and the sponsor-chain walk."""
 
 DISCHARGES_BY_DAY_SQL = """
 SELECT s.going_out_date, w.building_num, count(*) AS discharges

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the capacity, occupancy and report jobs.
+"""Expected-result SQL (DuckDB dialect) for the capacity, occupancy and report jobs.
 
 Standalone queries over the source tables registered as views under their own names;
 see ``census_sql`` for how they are used.
