@@ -19,7 +19,11 @@ from pyspark.sql import SparkSession
 # * UTC keeps timestamps equal to the wall-clock values stored in the tables.
 # * Streaming state lives in RocksDB: the audit de-duplicates attempt ids without a
 #   watermark, so its state grows with the stream and must not sit on the JVM heap.
+# * Python call-site capture for DataFrame error messages is off: it adds a stack walk
+#   to each of the thousands of expression calls that build a report plan (about 0.5 s
+#   per job); errors still name the failing expression, only not the Python line.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
