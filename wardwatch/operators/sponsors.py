@@ -8,7 +8,8 @@ The walk is a loop of joins: every step joins the still-walking chains to the li
 table on the current patient number, settles the chains that end there and carries
 the rest one hop further. The link table is hash-partitioned on patient_num once and
 checkpointed, so each step shuffles only the shrinking frontier; each frontier is
-checkpointed too, so a lost executor never replays earlier steps. The number of steps is
+checkpointed too, so a lost executor never replays earlier steps, and every settled
+part is a single join away from checkpointed data. The number of steps is
 the longest chain; each chain carries only its own path.
 """
 
@@ -64,7 +65,9 @@ def sponsor_chain_roots(patient: DataFrame, num_partitions: int | None = None) -
             F.col("hops").cast("int").alias("hops"),
             "outcome",
         )
-        settled.append(done.checkpoint())
+        # Each settled part is one join away from checkpointed inputs, so its lineage
+        # stays short without a checkpoint of its own.
+        settled.append(done)
         frontier = step.where(F.col("outcome").isNull()).select(
             "start",
             F.col("next").alias("current"),
