@@ -40,14 +40,16 @@ def write_bucketed_tables(
     """Write the source tables as Parquet tables bucketed on ``BUCKET_KEYS``.
 
     Each table is read with its declared schema and written to ``location/<name>``,
-    registered as ``database.<name>``; tables without bucketing keys are written plain.
+    registered as ``database.<name>`` (a new database is placed below ``location``);
+    tables without bucketing keys are written plain.
     Use the same ``buckets`` for all tables so that joined tables line up. An existing
     table is an error. Returns the tables read back from the catalog.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    root = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/_database'")
     for name in names:
         writer = read_table(spark, source_dir, name).write.format("parquet").option(
-            "path", f"{location.rstrip('/')}/{name}"
+            "path", f"{root}/{name}"
         )
         keys = BUCKET_KEYS.get(name)
         if keys:
