@@ -9,6 +9,7 @@ from wardwatch.sources.tables import (
 )
 from wardwatch.sources.jdbc import read_jdbc_table
 from wardwatch.sources.params import query_with_params
+from wardwatch.sources.views import register_jobs, register_tables
 
 __all__ = [
     "SchemaMismatchError",
@@ -18,4 +19,6 @@ __all__ = [
     "table_row_counts",
     "read_jdbc_table",
     "query_with_params",
+    "register_jobs",
+    "register_tables",
 ]
