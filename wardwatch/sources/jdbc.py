@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.schemas import TABLE_SCHEMAS
-from wardwatch.sources.tables import check_schema
+from wardwatch.sources.tables import SchemaMismatchError
 
 
 def read_jdbc_table(
@@ -46,11 +46,11 @@ def read_jdbc_table(
     df = reader.load()
     declared = TABLE_SCHEMAS[name]
     stored = {f.name.lower(): f.name for f in df.schema.fields}
-    # JDBC types map loosely (NUMBER to decimal, INTEGER to int); cast each declared
-    # column after checking that it exists.
+    # JDBC types map loosely (NUMBER to decimal, INTEGER to int), so each declared
+    # column is checked for presence and cast to its declared type.
     for field in declared.fields:
         if field.name.lower() not in stored:
-            check_schema(name, df.schema, declared)
+            raise SchemaMismatchError(name, field.name, "column is missing")
     return df.select(
         *[F.col(stored[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields]
     )
