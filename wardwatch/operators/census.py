@@ -3,8 +3,8 @@
 The census is one row per current occupancy: an open room stay of a present, real
 patient, matched to its admission and arrival (same patient and visit serial), to its
 room, the room's ward and the ward's building. All joins are inner and nothing is
-de-duplicated, so repeated rows in any input multiply census rows, as in the source
-report.
+de-duplicated, so repeated rows in any input multiply census rows: the report counts
+rows, not people.
 
 Plan shape, chosen for large tables:
 
@@ -240,8 +240,8 @@ EXCLUSION_REASONS = (
 def census_exclusions(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Open stays that give no census row, with the first reason that applies.
 
-    Each check is a lookup against a table reduced to one row per key first, so no
-    lookup multiplies stays. Placeholder stays skip the lookups and are spread over
+    Each check is a lookup against one row per key (patient numbers are unique; the
+    other tables are reduced to their keys first), so no lookup multiplies stays. Placeholder stays skip the lookups and are spread over
     partitions rather than sent to the one partition of patient 0.
     """
     visit = ["patient_num", "arival_serial"]

@@ -3,7 +3,7 @@
 Counters come from ``room_visit_counts`` (census visits grouped per room) joined to the
 located room rows, then summed per building. Every figure therefore counts census rows,
 not people: two open stays, a repeated admission or arrival row, or a repeated room row
-all count twice, as in the source report.
+all count twice.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def building_summary(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     Occupied buildings carry their capacity, counters and headcount. Buildings that are
     empty by the loose test carry zeros only, capacity included even when their rooms
     hold beds. A building in neither set (its occupants fail the census matching) has no
-    row, as in the source report.
+    row, as the report counts them.
     """
     counters = counter_columns(codes)
     columns = ["building_num", *CAPACITY_COLUMNS, *counters, "headcount"]
