@@ -79,7 +79,7 @@ def building_summary(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     Occupied buildings carry their capacity, counters and headcount. Buildings that are
     empty by the loose test carry zeros only, capacity included even when their rooms
     hold beds. A building in neither set (its occupants fail the census matching) has no
-    row, as the report counts them.
+    row at all.
     """
     counters = counter_columns(codes)
     columns = ["building_num", *CAPACITY_COLUMNS, *counters, "headcount"]
