@@ -159,3 +159,40 @@ def daily_census_history(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFr
         F.explode(F.sequence(F.col("day"), until)).alias("census_date"),
         F.col("occupied").cast("long").alias("occupied"),
     )
+
+
+def bed_turnover_by_month(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Discharges per working bed, per building and calendar month of departure.
+
+    discharges counts ended stays (a departure date) in the month, each located room
+    row counting once, as in ``discharges_by_day``; working_beds is the building's
+    current working general and care beds (``bed_capacity``); turnover is their ratio,
+    NULL without working beds. Stays are counted per (room, month) before the room
+    join, so a hot room is absorbed map-side.
+    """
+    from wardwatch.operators.capacity import bed_capacity
+
+    per_room = (
+        tables.stays.where(F.col("going_out_date").isNotNull())
+        .groupBy(F.trunc("going_out_date", "month").alias("month"), "room_num")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rooms = located_rooms(tables).select("room_num", "building_num")
+    monthly = (
+        per_room.join(rooms, "room_num")
+        .groupBy("building_num", "month")
+        .agg(F.sum("n").cast("long").alias("discharges"))
+    )
+    beds = bed_capacity(tables, codes).select(
+        "building_num", (F.col("working_general") + F.col("working_care")).alias("working_beds")
+    )
+    return monthly.join(beds, "building_num").select(
+        "building_num",
+        "month",
+        "discharges",
+        "working_beds",
+        F.try_divide(
+            F.col("discharges").cast("double"),
+            F.when(F.col("working_beds") != 0, F.col("working_beds").cast("double")),
+        ).alias("turnover"),
+    )

@@ -27,3 +27,7 @@ def daily_census_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sponsor_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     return walk_chains(tables_of(spark, source_dir).patient)
+
+
+def bed_turnover_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hist.bed_turnover_by_month(tables_of(spark, source_dir))

@@ -39,3 +39,28 @@ SELECT l.start AS patient_num,
             ELSE 'root' END AS outcome
 FROM last_step l LEFT JOIN patient p ON p.patient_num = l.cur
 """
+
+BED_TURNOVER_BY_MONTH_SQL = """
+WITH monthly AS (
+    SELECT w.building_num, CAST(date_trunc('month', s.going_out_date) AS DATE) AS month,
+           count(*) AS discharges
+    FROM patient_going_in_room s
+    JOIN room r ON r.room_num = s.room_num
+    JOIN ward w ON w.f_w_code = r.f_w_code
+    JOIN building b ON b.building_num = w.building_num
+    WHERE s.going_out_date IS NOT NULL
+    GROUP BY 1, 2
+),
+beds AS (
+    SELECT b.building_num,
+           CAST(COALESCE(SUM(CASE WHEN r.room_case = 0 AND r.room_type IN (1, 2)
+                                  THEN COALESCE(r.bed_count, 0) END), 0) AS BIGINT) AS working_beds
+    FROM building b
+    LEFT JOIN (room r JOIN ward w ON w.f_w_code = r.f_w_code) ON w.building_num = b.building_num
+    GROUP BY b.building_num
+)
+SELECT m.building_num, m.month, m.discharges, b.working_beds,
+       CASE WHEN b.working_beds = 0 THEN NULL
+            ELSE CAST(m.discharges AS DOUBLE) / b.working_beds END AS turnover
+FROM monthly m JOIN beds b ON b.building_num = m.building_num
+"""
