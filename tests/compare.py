@@ -31,9 +31,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        return value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 9)
+        return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, (list, tuple)):
@@ -51,14 +51,43 @@ def rows_of_duckdb(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(_norm(v) for v in row) for row in rel.fetchall()]
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return ("f", float(f"{value:.6g}"))
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return ("n", "") if value is None else ("v", repr(value))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _same_within_tolerance(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal row multisets, doubles compared with a relative tolerance of 1e-9."""
+    if len(got) != len(expected):
+        return False
+    left = sorted(got, key=_coarse)
+    right = sorted(expected, key=_coarse)
+    return all(_close(a, b) for a, b in zip(left, right))
+
+
 def diff(spark_df, con, sql: str) -> str | None:
-    """None when both sides hold the same rows (as multisets) and column names."""
+    """None when both sides hold the same rows (as multisets) and column names.
+
+    Doubles are compared with a relative tolerance of 1e-9, since sums in a different
+    order differ in the last bits.
+    """
     names, expected = rows_of_duckdb(con, sql)
     if list(spark_df.columns) != names:
         return f"columns differ: spark {spark_df.columns} vs sql {names}"
     got = rows_of_spark(spark_df)
     a, b = Counter(got), Counter(expected)
-    if a == b:
+    if a == b or _same_within_tolerance(got, expected):
         return None
     only_spark = list((a - b).elements())[:5]
     only_sql = list((b - a).elements())[:5]

@@ -83,6 +83,7 @@ CASES = {
     "discharges_by_day": (history.discharges_by_day, history_sql.DISCHARGES_BY_DAY_SQL),
     "arrivals_by_day": (history.arrivals_by_day, history_sql.ARRIVALS_BY_DAY_SQL),
     "bed_turnover_by_month": (history.bed_turnover_by_month, history_sql.BED_TURNOVER_BY_MONTH_SQL),
+    "average_length_of_stay_by_month": (history.average_length_of_stay_by_month, history_sql.AVERAGE_LENGTH_OF_STAY_BY_MONTH_SQL),
     "sponsor_chain_roots": (history.sponsor_chain_roots, history_sql.SPONSOR_CHAIN_ROOTS_SQL),
     "streaming_access_audit": (s_access.streaming_access_audit, access_sql.ACCESS_AUDIT_SQL),
     "streaming_outcome_counts_by_hour": (s_access.streaming_outcome_counts_by_hour, access_sql.OUTCOME_COUNTS_BY_HOUR_SQL),

@@ -73,9 +73,9 @@ def length_of_stay_percentiles(tables: Tables, accuracy_k: int = 400) -> DataFra
     merged map-side), room sketches are merged per building, and quantiles are read
     from the merged sketch; rank error is about 1% at the default ``accuracy_k``.
     """
-    ended = departure_time()
-    hours = (F.unix_timestamp(ended) - F.unix_timestamp("going_in_time")) / F.lit(3600.0)
-    measured = tables.stays.select("room_num", hours.alias("hours")).where(F.col("hours") >= 0)
+    measured = tables.stays.select("room_num", stay_hours().alias("hours")).where(
+        F.col("hours") >= 0
+    )
     per_room = measured.groupBy("room_num").agg(
         F.kll_sketch_agg_double("hours", accuracy_k).alias("sketch")
     )
@@ -196,3 +196,35 @@ def bed_turnover_by_month(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataF
             F.when(F.col("working_beds") != 0, F.col("working_beds").cast("double")),
         ).alias("turnover"),
     )
+
+
+def stay_hours() -> Column:
+    """Length of a stay in hours, from going_in_time to its readable departure.
+
+    Computed from whole microseconds, so sub-second arrival times are not truncated.
+    """
+    ended = departure_time()
+    micros = F.unix_micros(ended) - F.unix_micros(F.col("going_in_time"))
+    return micros / F.lit(3_600_000_000.0)
+
+
+def average_length_of_stay_by_month(tables: Tables) -> DataFrame:
+    """Mean stay length (hours) per building and calendar month of departure.
+
+    Stays are measured as in ``length_of_stay_percentiles`` (a departure date and a
+    readable time, not ending before they began). The mean is exact: sums and counts
+    are taken per (room, month) before the room join and added up per building.
+    """
+    measured = tables.stays.select(
+        "room_num", F.trunc("going_out_date", "month").alias("month"), stay_hours().alias("hours")
+    ).where(F.col("hours") >= 0)
+    per_room = measured.groupBy("room_num", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hours").alias("total")
+    )
+    rooms = located_rooms(tables).select("room_num", "building_num")
+    return (
+        per_room.join(rooms, "room_num")
+        .groupBy("building_num", "month")
+        .agg(F.sum("n").cast("long").alias("stays"), F.sum("total").alias("total"))
+        .select("building_num", "month", "stays", (F.col("total") / F.col("stays")).alias("mean_hours"))
+    )

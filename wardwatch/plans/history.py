@@ -31,3 +31,7 @@ def sponsor_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bed_turnover_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.bed_turnover_by_month(tables_of(spark, source_dir))
+
+
+def average_length_of_stay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hist.average_length_of_stay_by_month(tables_of(spark, source_dir))

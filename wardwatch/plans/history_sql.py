@@ -64,3 +64,30 @@ SELECT m.building_num, m.month, m.discharges, b.working_beds,
             ELSE CAST(m.discharges AS DOUBLE) / b.working_beds END AS turnover
 FROM monthly m JOIN beds b ON b.building_num = m.building_num
 """
+
+# A departure time reads as H:MM or HH:MM with optional :SS, padded with spaces; hours
+# 0-23, minutes and seconds 0-59.
+_TIME = "trim(s.going_out_time)"
+_PARTS_OK = f"""regexp_full_match({_TIME}, '[0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+      AND CAST(split_part({_TIME}, ':', 1) AS INTEGER) < 24
+      AND CAST(split_part({_TIME}, ':', 2) AS INTEGER) < 60
+      AND COALESCE(TRY_CAST(NULLIF(split_part({_TIME}, ':', 3), '') AS INTEGER), 0) < 60"""
+_HOURS = f"""(epoch(CAST(s.going_out_date AS TIMESTAMP))
+        + CAST(split_part({_TIME}, ':', 1) AS BIGINT) * 3600
+        + CAST(split_part({_TIME}, ':', 2) AS BIGINT) * 60
+        + COALESCE(TRY_CAST(NULLIF(split_part({_TIME}, ':', 3), '') AS BIGINT), 0)
+        - epoch(s.going_in_time)) / 3600.0"""
+
+AVERAGE_LENGTH_OF_STAY_BY_MONTH_SQL = f"""
+WITH measured AS (
+    SELECT w.building_num, CAST(date_trunc('month', s.going_out_date) AS DATE) AS month,
+           {_HOURS} AS hours
+    FROM patient_going_in_room s
+    JOIN room r ON r.room_num = s.room_num
+    JOIN ward w ON w.f_w_code = r.f_w_code
+    JOIN building b ON b.building_num = w.building_num
+    WHERE s.going_out_date IS NOT NULL AND s.going_out_time IS NOT NULL AND {_PARTS_OK}
+)
+SELECT building_num, month, count(*) AS stays, avg(hours) AS mean_hours
+FROM measured WHERE hours >= 0 GROUP BY building_num, month
+"""
