@@ -200,15 +200,17 @@ def room_occupancy(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     visits = census_visits(tables, codes).groupBy("room_num").agg(
         F.count(F.lit(1)).alias("visits")
     )
+    # Rows sharing a room number are copies; the minimum picks one deterministically.
     rooms = (
         located_rooms(tables)
         .groupBy("room_num", "f_w_code", "building_num")
         .agg(
-            F.any_value("room_type").alias("room_type"),
-            F.any_value("room_case").alias("room_case"),
-            F.any_value("bed_count").alias("bed_count"),
+            F.min(F.struct("room_type", "room_case", "bed_count")).alias("r"),
             F.count(F.lit(1)).alias("copies"),
         )
+        .select(
+            "room_num", "f_w_code", "building_num", "r.room_type", "r.room_case", "r.bed_count", "copies"
+        )
     )
     return visits.join(rooms, "room_num").select(
         "room_num",
