@@ -160,3 +160,18 @@ def test_first_account_rows_pick_lowest_group(spark):
     got = {r.user_name: (r.group_code, r.credential) for r in first_account_rows(users).collect()}
     assert got["dup"] == (1001, "a")
     assert got["u3"] == (None, "t3")
+
+
+def test_allowed_groups_come_from_the_codes(spark):
+    from dataclasses import replace
+
+    from wardwatch.codes import DEFAULT_CODES
+
+    requests, users = _frames(spark)
+    strict = replace(DEFAULT_CODES, allowed_groups=(1001,))
+    got = {r.attempt_id: r.outcome for r in access_audit(requests, users, strict).collect()}
+    # u1 holds only group 1010, which these codes do not allow.
+    assert got[1] == "GROUP_DENIED"
+    wider = replace(DEFAULT_CODES, allowed_groups=(1001, 1005, 1010, 1011))
+    got = {r.attempt_id: (r.outcome, r.group_code) for r in access_audit(requests, users, wider).collect()}
+    assert got[3] == ("OK", 1011)
