@@ -78,3 +78,12 @@ def test_emptiness_ignores_the_serial_and_the_arrival(spark):
     tables = make_tables(spark, rows)
     assert current_census(tables).count() == 0
     assert sorted(r[0] for r in empty_buildings(tables).collect()) == [1]
+
+
+def test_ward_display_names_are_tidied(spark):
+    from wardwatch.operators.occupancy import census_by_ward_name
+
+    wards = [(10, 1, "\t Ward  A \n"), (20, 2, "جناح   ب")]
+    rows = _rows([(1, 101, None, None), (2, 102, None, None), (3, 201, None, None)], wards=wards)
+    got = {r.f_w_code: tuple(r)[1:] for r in census_by_ward_name(make_tables(spark, rows)).collect()}
+    assert got == {10: (1, "Ward A", 2, 1, 0), 20: (2, "جناح ب", 1, 0, 1)}

@@ -54,6 +54,7 @@ CASES = {
     "overfull_rooms": (diagnostics.overfull_rooms, occupancy_sql.OVERFULL_ROOMS_SQL),
     "occupancy_by_rank": (occupancy.occupancy_by_rank, occupancy_sql.OCCUPANCY_BY_RANK_SQL),
     "ward_occupancy": (occupancy.ward_occupancy, occupancy_sql.WARD_OCCUPANCY_SQL),
+    "census_by_ward_name": (occupancy.census_by_ward_name, occupancy_sql.CENSUS_BY_WARD_NAME_SQL),
     "occupancy_long_form": (occupancy.occupancy_long_form, occupancy_sql.OCCUPANCY_LONG_FORM_SQL),
     "vanished_buildings": (diagnostics.vanished_buildings, occupancy_sql.VANISHED_BUILDINGS_SQL),
     "capacity_dropped_buildings": (diagnostics.capacity_dropped_buildings, occupancy_sql.CAPACITY_DROPPED_BUILDINGS_SQL),

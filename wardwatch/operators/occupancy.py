@@ -274,3 +274,33 @@ def occupancy_long_form(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFra
         F.regexp_extract("counter", pattern, 2).alias("room_type"),
         F.col("occupants").cast("long").alias("occupants"),
     )
+
+
+def census_by_ward_name(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Census rows per ward with a display name, for ward-level rounds.
+
+    One row per ward row with at least one census row: f_w_code, building_num, the
+    ward's display name (surrounding white space removed and inner runs of white space
+    made one space; the stored name is free text), occupants (all census rows in its
+    rooms) and occupants_general / occupants_care by room type. Visits are counted per
+    room before the room join.
+    """
+    per_room = census_visits(tables, codes).groupBy("room_num").agg(F.count(F.lit(1)).alias("n"))
+    rooms = located_rooms(tables).select("room_num", "f_w_code", "room_type")
+    per_ward = (
+        per_room.join(rooms, "room_num")
+        .groupBy("f_w_code")
+        .agg(
+            F.sum("n").cast("long").alias("occupants"),
+            F.coalesce(F.sum(F.when(F.col("room_type") == codes.general_room, F.col("n"))), F.lit(0))
+            .cast("long")
+            .alias("occupants_general"),
+            F.coalesce(F.sum(F.when(F.col("room_type") == codes.care_room, F.col("n"))), F.lit(0))
+            .cast("long")
+            .alias("occupants_care"),
+        )
+    )
+    display = F.trim(F.regexp_replace(F.col("ward_name"), r"\s+", " "))
+    return per_ward.join(
+        tables.ward.select("f_w_code", "building_num", display.alias("ward_name")), "f_w_code"
+    ).select("f_w_code", "building_num", "ward_name", "occupants", "occupants_general", "occupants_care")

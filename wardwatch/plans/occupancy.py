@@ -55,3 +55,7 @@ def ward_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def occupancy_long_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return occ.occupancy_long_form(tables_of(spark, source_dir))
+
+
+def census_by_ward_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    return occ.census_by_ward_name(tables_of(spark, source_dir))

@@ -345,3 +345,14 @@ WHERE s.going_out_date IS NULL AND (s.going_out_time IS NULL OR s.going_out_time
   AND date_diff('day', CAST(going_in_time AS DATE),
                 CAST((SELECT max(going_in_time) FROM patient_going_in_room) AS DATE)) >= 30
 """
+
+CENSUS_BY_WARD_NAME_SQL = f"""
+WITH {CENSUS_CTE}
+SELECT w.f_w_code, w.building_num,
+       trim(regexp_replace(w.ward_name, '\\s+', ' ', 'g')) AS ward_name,
+       count(*) AS occupants,
+       count(*) FILTER (WHERE c.room_type = 1) AS occupants_general,
+       count(*) FILTER (WHERE c.room_type = 2) AS occupants_care
+FROM census c JOIN ward w ON w.f_w_code = c.f_w_code
+GROUP BY w.f_w_code, w.building_num, w.ward_name
+"""
