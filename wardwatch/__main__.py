@@ -26,12 +26,18 @@ MODULES = (
 
 
 def jobs() -> dict:
-    """Every public job function ``(spark, source_dir, ...)`` by name."""
+    """Every job function ``(spark, source_dir)`` by name; other parameters have defaults."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = (
+                fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and [p.name for p in params[:2]] == ["spark", "source_dir"]
+                and all(p.default is not inspect.Parameter.empty for p in params[2:])
+            )
+            if runnable:
                 found[name] = fn
     return found
 
