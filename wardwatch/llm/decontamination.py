@@ -42,13 +42,13 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 class FMIndex:
-    """A searchable text of small integers, of which 0 is the end mark."""
+    """A searchable text of the integers up to ``largest``, of which 0 is the end mark."""
 
-    def __init__(self, text: np.ndarray, sample_every: int = SAMPLE_EVERY):
+    def __init__(self, text: np.ndarray, largest: int, sample_every: int = SAMPLE_EVERY):
         order = _suffix_order(text)
         transformed = text[order - 1]
         self.size = len(text)
-        self.bits = max(1, int(text.max()).bit_length())
+        self.bits = max(1, largest.bit_length())
         self.before = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=1 << self.bits))))
         self.levels, self.zeros = [], []
         current = transformed
@@ -160,7 +160,7 @@ class Phrases:
             whole[start : start + len(own)] = own
         kept = self._long_stretches(whole)
         if self.groups and len(kept):
-            index = FMIndex(np.concatenate((whole[kept], [0])))
+            index = FMIndex(np.concatenate((whole[kept], [0])), len(self.vocabulary) + 1)
             for length, phrases, owners in self.groups:
                 low, high = index.search(phrases)
                 found = np.nonzero(high > low)[0]
