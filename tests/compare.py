@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = (
+    "admission_times",
     "building", "ward", "room", "patient", "arrival", "patient_in",
     "patient_going_in_room", "association_in_room", "users", "requests", "bed_returns",
 )

@@ -175,3 +175,23 @@ def test_allowed_groups_come_from_the_codes(spark):
     wider = replace(DEFAULT_CODES, allowed_groups=(1001, 1005, 1010, 1011))
     got = {r.attempt_id: (r.outcome, r.group_code) for r in access_audit(requests, users, wider).collect()}
     assert got[3] == ("OK", 1011)
+
+
+def test_json_syntax_decides_validity(spark):
+    # Bodies made up for the test.
+    bodies = {
+        1: '{"username":"u","password":"p"} x',
+        2: '{"username":{"a":1,"a":2},"password":"p"}',
+        3: "{'username':'u','password':'p'}",
+        4: '{"username":"u","password":"p"}  ',
+        5: '{"username":"u","password":"p"},{}',
+    }
+    from wardwatch.operators.access import parse_login_requests
+
+    rows = spark.createDataFrame(
+        [(i, None, b) for i, b in bodies.items()], "attempt_id long, received_at timestamp, body string"
+    )
+    found = {r["attempt_id"]: r["status"] for r in parse_login_requests(rows).collect()}
+    assert found == {
+        1: "INVALID_BODY", 2: "MISSING_INPUT", 3: "INVALID_BODY", 4: None, 5: "INVALID_BODY"
+    }

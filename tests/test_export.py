@@ -7,7 +7,12 @@ import os
 
 import pytest
 
-from wardwatch.plans.report import export_occupancy_report, occupancy_report
+from wardwatch.plans.report import (
+    conform_columns,
+    export_occupancy_report,
+    occupancy_report,
+    report_display_headers,
+)
 
 from tests.compare import rows_of_spark
 
@@ -39,3 +44,30 @@ def test_unknown_format_writes_nothing(spark, data_root, scratch):
     with pytest.raises(ValueError):
         export_occupancy_report(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/x", "html")
     assert not os.path.exists(f"{scratch}/x")
+
+
+@pytest.mark.parametrize("title", ["two\nlines", "", " padded "])
+def test_csv_title_comes_back_unchanged(spark, data_root, scratch, title):
+    source = os.path.join(data_root, "sf0.001")
+    back = export_occupancy_report(spark, source, f"{scratch}/out", "csv", title).collect()
+    assert len(back) == occupancy_report(spark, source).count()
+    assert {r["title"] for r in back} == {title}
+
+
+def test_format_names_are_exact(spark, data_root, scratch):
+    with pytest.raises(ValueError):
+        export_occupancy_report(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/x", " csv ")
+
+
+def test_display_headers_rename_every_column_and_keep_the_rows(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    plain, shown = occupancy_report(spark, source), report_display_headers(spark, source)
+    assert len(set(shown.columns)) == len(plain.columns)
+    assert rows_of_spark(shown) == rows_of_spark(plain)
+
+
+def test_conformed_rows_have_the_report_layout(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    rows = conform_columns(spark, source)
+    assert rows.columns == [*occupancy_report(spark, source).columns[:-1], "headcount"]
+    assert rows.where("building_name IS NOT NULL OR rate_total IS NOT NULL").isEmpty()

@@ -28,6 +28,8 @@ from wardwatch.streaming import census as s_census
 from tests.compare import diff, duckdb_connection
 
 CASES = {
+    "readmissions_by_month": (history.readmissions_by_month, history_sql.READMISSIONS_BY_MONTH_SQL),
+    "ward_transfers": (history.ward_transfers, history_sql.WARD_TRANSFERS_SQL),
     "load_hospital_tables": (loading.load_hospital_tables, occupancy_sql.LOAD_HOSPITAL_TABLES_SQL),
     "current_census": (census.current_census, census_sql.CURRENT_CENSUS_SQL),
     "present_admissions": (census.present_admissions, census_sql.PRESENT_ADMISSIONS_SQL),

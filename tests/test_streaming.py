@@ -122,3 +122,13 @@ def test_census_resumes_and_matches_the_batch_headcount(spark, data_root, scratc
     result = streaming_census_by_building(spark, source, output=out, checkpoint=ckpt, max_files_per_trigger=1)
     expected = batch_occupancy.building_headcount(spark, odd)
     assert _sorted(result) == _sorted(expected)
+
+
+def test_audit_keeps_no_credential(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    result = streaming_access_audit(spark, source, output=out, checkpoint=ckpt)
+    assert "credential" not in result.columns and result.count() > 0
+    state = spark.read.format("statestore").load(ckpt)
+    assert state.schema["key"].dataType.fieldNames() == ["attempt_id"]
+    assert state.where("value IS NOT NULL").select("value.*").distinct().count() <= 1

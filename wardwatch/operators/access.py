@@ -62,11 +62,17 @@ def parse_login_requests(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     keys = F.json_object_keys(body)
     parsed = F.from_json(body, _FIELDS, _JSON_OPTIONS)
+    # The syntax alone: a value that cannot be held (an object that repeats a key) is still
+    # JSON. Readers stop at the end of the first value, so text after it is found by reading
+    # the body as the first of two list elements.
+    syntax = F.from_json(body, "__none STRING, __corrupt STRING", _JSON_OPTIONS)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",1]"))) == 2
     valid = (
         keys.isNotNull()
         & (F.size(keys) > 0)
-        & parsed.isNotNull()
-        & parsed.getField("__corrupt").isNull()
+        & syntax.isNotNull()
+        & syntax.getField("__corrupt").isNull()
+        & F.coalesce(alone, F.lit(False))
     )
     with_fields = requests.select(
         "attempt_id",

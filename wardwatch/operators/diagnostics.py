@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 
 from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.capacity import bed_capacity
-from wardwatch.operators.census import census_visits, empty_buildings, is_open, located_rooms
+from wardwatch.operators.census import (
+    census_visits,
+    current_census,
+    empty_buildings,
+    is_open,
+    located_rooms,
+)
 from wardwatch.operators.occupancy import building_headcount, occupancy_counters, room_occupancy
 from wardwatch.sources.tables import Tables
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def vanished_buildings(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Buildings that are neither empty by the loose test nor in the census."""
@@ -80,7 +88,7 @@ def uncategorised_occupants(tables: Tables, codes: Codes = DEFAULT_CODES) -> Dat
         "building_num",
         "headcount",
         categorised.alias("categorised"),
-        F.greatest(F.col("headcount") - categorised, F.lit(0).cast("long")).alias("uncategorised"),
+        (F.col("headcount") - categorised).alias("uncategorised"),
     )
 
 
@@ -109,9 +117,12 @@ def sponsor_problems(patient: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFr
 
 
 def stale_open_stays(
-    tables: Tables, min_days: int = 30, as_of: F.Column | None = None
+    tables: Tables,
+    min_days: int = 30,
+    as_of: F.Column | None = None,
+    codes: Codes = DEFAULT_CODES,
 ) -> DataFrame:
-    """Open stays that began at least ``min_days`` whole days before ``as_of``.
+    """Stays in the census that began at least ``min_days`` whole days before ``as_of``.
 
     Visits whose last stay was never closed keep counting in the census for as long as
     the admission stays flagged present; this lists them for follow-up. ``as_of``
@@ -121,17 +132,14 @@ def stale_open_stays(
     """
     stays = tables.stays
     now = as_of if as_of is not None else stays.agg(F.max("going_in_time")).scalar()
-    open_days = F.datediff(now, F.col("going_in_time"))
+    elapsed = F.unix_micros(now) - F.unix_micros("going_in_time")
+    key = ["patient_num", "arival_serial", "room_num"]
+    counted = current_census(tables, codes).select(*key)
     return (
         stays.where(is_open())
-        .select(
-            "patient_num",
-            "arival_serial",
-            "room_num",
-            "going_in_time",
-            open_days.cast("long").alias("open_days"),
-        )
+        .select(*key, "going_in_time", F.floor(elapsed / MICROS_PER_DAY).cast("long").alias("open_days"))
         .where(F.col("open_days") >= min_days)
+        .join(counted, key, "left_semi")
     )
 
 
@@ -148,7 +156,7 @@ def bed_return_discrepancies(tables: Tables, codes: Codes = DEFAULT_CODES) -> Da
     from wardwatch.operators.capacity import ward_beds
 
     latest = latest_per_ward(tables.bed_returns)
-    beds = ward_beds(tables.room, codes).select("f_w_code", "working_beds")
+    beds = ward_beds(tables.room.dropDuplicates(["room_num"]), codes).select("f_w_code", "working_beds")
     joined = latest.join(beds, "f_w_code", "left").withColumn(
         "working_beds", F.coalesce(F.col("working_beds"), F.lit(0).cast("long"))
     )

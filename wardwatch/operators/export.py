@@ -10,10 +10,20 @@ from pyspark.sql import types as T
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
+# Building names carry meaningful leading and trailing spaces. An empty title is not a
+# missing one, so NULL has a mark of its own.
+_CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
 
 def normalise_format(fmt: str) -> str:
     """The lower-case format name; anything but parquet, csv or json is an error."""
-    name = (fmt or "").strip().lower()
+    name = (fmt or "").lower()
     if name not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format {fmt!r}; use one of {', '.join(EXPORT_FORMATS)}")
     return name
@@ -54,13 +64,7 @@ def export_report(
     out = with_report_metadata(report, title, at).coalesce(1)
     writer = out.write.mode("errorifexists").format(name)
     if name == "csv":
-        # Building names carry meaningful leading and trailing spaces; keep them.
-        writer = (
-            writer.option("header", "true")
-            .option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-        )
+        writer = writer.options(**_CSV_OPTIONS)
     if name == "json":
         writer = writer.option("encoding", "UTF-8").option("ignoreNullFields", "false")
     writer.save(path)
@@ -72,10 +76,5 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     name = normalise_format(fmt)
     reader = spark.read.format(name).schema(schema)
     if name == "csv":
-        reader = (
-            reader.option("header", "true")
-            .option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-        )
+        reader = reader.options(multiLine="true", **_CSV_OPTIONS)
     return reader.load(path)

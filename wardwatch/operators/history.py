@@ -94,31 +94,30 @@ def length_of_stay_percentiles(tables: Tables, accuracy_k: int = 400) -> DataFra
 
 
 def daily_census_history(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Census at midnight per building for every day from its first to the last day.
+    """Census at midnight for every building and every day of the data, zeros included.
 
     A stay of a real patient whose visit has an admission and an arrival occupies a bed
-    at midnight of day D when it began before D and had not ended before D: the days
-    from the day after it began through its departure date, or to the end of the data
-    for a stay still open. A closed stay with no departure date cannot be placed and is
-    left out. Counts are stay rows per located room row, as in the census.
+    at midnight of day D when it began before D and had not ended before D. A stay still
+    open counts only while its admission is flagged present, as in the census. A closed
+    stay with no departure date cannot be placed and is left out. Counts are stay rows per
+    located room row, as in the census.
 
     Each stay contributes +1 on its first day and -1 on the day after its last; deltas
     are summed per (room, day), joined to rooms and summed per (building, day), and a
-    running sum per building gives the series. Only (building, day) rows reach the
-    windows, so they hold at most one row per day for each building.
+    running sum per building gives the series, one row per day and building.
     """
     visit = ["patient_num", "arival_serial"]
-    admitted = tables.patient_in.select(*visit)
+    present = F.max(F.coalesce(F.col("present_in") == 1, F.lit(False))).alias("present")
+    admitted = tables.patient_in.groupBy(*visit).agg(present)
     arrived = tables.arrival.select(*visit)
     patients = real_patients(tables.patient, codes).select("patient_num")
     placed = (
-        tables.stays.where(
-            F.col("going_out_date").isNotNull() | is_open()
-        )
+        tables.stays.where(F.col("going_out_date").isNotNull() | is_open())
         .where(F.col("patient_num") != codes.placeholder_patient)
         .join(patients, "patient_num", "left_semi")
-        .join(admitted, visit, "left_semi")
         .join(arrived, visit, "left_semi")
+        .join(admitted, visit)
+        .where(F.col("going_out_date").isNotNull() | F.col("present"))
     )
     first_day = F.date_add(F.to_date("going_in_time"), 1)
     after_last = F.date_add(F.col("going_out_date"), 1)
@@ -130,71 +129,26 @@ def daily_census_history(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFr
         F.struct(F.col("first_day").alias("day"), F.lit(1).alias("d")),
         F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("d")),
     )
-    deltas = (
+    per_room = (
         spans.select("room_num", F.explode(events).alias("e"))
         .where(F.col("e.day").isNotNull())
-        .select("room_num", F.col("e.day").alias("day"), F.col("e.d").alias("d"))
-    )
-    per_room = deltas.groupBy("room_num", "day").agg(F.sum("d").alias("d"))
-    rooms = located_rooms(tables).select("room_num", "building_num")
-    per_building = (
-        per_room.join(rooms, "room_num")
-        .groupBy("building_num", "day")
-        .agg(F.sum("d").cast("long").alias("d"))
-    )
-    # One window pass per building: the running sum holds from a change day until the
-    # day before the next change; the last span runs to the last change day of all
-    # buildings (a window over the (building, day) rows, bounded by days x buildings).
-    by_day = Window.partitionBy("building_num").orderBy("day")
-    spans = per_building.select(
-        "building_num",
-        "day",
-        F.sum("d").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("occupied"),
-        F.lead("day").over(by_day).alias("next_day"),
-        F.max("day").over(Window.partitionBy()).alias("last_day"),
-    )
-    until = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("last_day"))
-    return spans.select(
-        "building_num",
-        F.explode(F.sequence(F.col("day"), until)).alias("census_date"),
-        F.col("occupied").cast("long").alias("occupied"),
-    )
-
-
-def bed_turnover_by_month(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Discharges per working bed, per building and calendar month of departure.
-
-    discharges counts ended stays (a departure date) in the month, each located room
-    row counting once, as in ``discharges_by_day``; working_beds is the building's
-    current working general and care beds (``bed_capacity``); turnover is their ratio,
-    NULL without working beds. Stays are counted per (room, month) before the room
-    join, so a hot room is absorbed map-side.
-    """
-    from wardwatch.operators.capacity import bed_capacity
-
-    per_room = (
-        tables.stays.where(F.col("going_out_date").isNotNull())
-        .groupBy(F.trunc("going_out_date", "month").alias("month"), "room_num")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("room_num", F.col("e.day").alias("census_date"))
+        .agg(F.sum("e.d").alias("d"))
     )
     rooms = located_rooms(tables).select("room_num", "building_num")
-    monthly = (
-        per_room.join(rooms, "room_num")
-        .groupBy("building_num", "month")
-        .agg(F.sum("n").cast("long").alias("discharges"))
+    changes = (
+        per_room.join(rooms, "room_num").groupBy("building_num", "census_date").agg(F.sum("d").alias("d"))
     )
-    beds = bed_capacity(tables, codes).select(
-        "building_num", (F.col("working_general") + F.col("working_care")).alias("working_beds")
+    first = tables.stays.agg(F.min(first_day)).scalar()
+    last = tables.stays.agg(F.max(F.greatest(first_day, "going_out_date"))).scalar()
+    days = tables.building.select(
+        "building_num", F.explode(F.sequence(first, last)).alias("census_date")
     )
-    return monthly.join(beds, "building_num").select(
+    so_far = Window.partitionBy("building_num").orderBy("census_date")
+    return days.join(changes, ["building_num", "census_date"], "left").select(
         "building_num",
-        "month",
-        "discharges",
-        "working_beds",
-        F.try_divide(
-            F.col("discharges").cast("double"),
-            F.when(F.col("working_beds") != 0, F.col("working_beds").cast("double")),
-        ).alias("turnover"),
+        "census_date",
+        F.coalesce(F.sum("d").over(so_far), F.lit(0)).cast("long").alias("occupied"),
     )
 
 
@@ -206,25 +160,3 @@ def stay_hours() -> Column:
     ended = departure_time()
     micros = F.unix_micros(ended) - F.unix_micros(F.col("going_in_time"))
     return micros / F.lit(3_600_000_000.0)
-
-
-def average_length_of_stay_by_month(tables: Tables) -> DataFrame:
-    """Mean stay length (hours) per building and calendar month of departure.
-
-    Stays are measured as in ``length_of_stay_percentiles`` (a departure date and a
-    readable time, not ending before they began). The mean is exact: sums and counts
-    are taken per (room, month) before the room join and added up per building.
-    """
-    measured = tables.stays.select(
-        "room_num", F.trunc("going_out_date", "month").alias("month"), stay_hours().alias("hours")
-    ).where(F.col("hours") >= 0)
-    per_room = measured.groupBy("room_num", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("hours").alias("total")
-    )
-    rooms = located_rooms(tables).select("room_num", "building_num")
-    return (
-        per_room.join(rooms, "room_num")
-        .groupBy("building_num", "month")
-        .agg(F.sum("n").cast("long").alias("stays"), F.sum("total").alias("total"))
-        .select("building_num", "month", "stays", (F.col("total") / F.col("stays")).alias("mean_hours"))
-    )

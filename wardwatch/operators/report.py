@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.functions.labels import building_label, label_position
@@ -34,6 +35,12 @@ NUMERIC_REPORT_COLUMNS = (
 )
 
 
+def report_layout() -> list[tuple[str, T.DataType]]:
+    """The report's columns in order, with their types: text for names and rates, else counts."""
+    text = [c for c in REPORT_COLUMNS if c not in NUMERIC_REPORT_COLUMNS]
+    return [(c, T.StringType() if c in text else T.LongType()) for c in REPORT_COLUMNS]
+
+
 def building_labels(building: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Each building row with its display name, or the unknown label."""
     return building.select("building_num", building_label("building_num", codes).alias("building_name"))

@@ -79,7 +79,7 @@ ranked AS (
 beds AS (
     SELECT f_w_code, CAST(SUM(CASE WHEN room_case = 0 AND room_type IN (1, 2)
                                    THEN COALESCE(bed_count, 0) ELSE 0 END) AS BIGINT) AS working_beds
-    FROM room WHERE f_w_code IS NOT NULL GROUP BY f_w_code
+    FROM (SELECT DISTINCT * FROM room) WHERE f_w_code IS NOT NULL GROUP BY f_w_code
 )
 SELECT r.f_w_code, r.return_id, r.reported_at, r.beds_text_int AS reported_beds,
        COALESCE(b.working_beds, 0) AS working_beds,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import history as hist
+from wardwatch.operators import visits
 from wardwatch.operators.sponsors import sponsor_chain_roots as walk_chains
 from wardwatch.plans.common import tables_of
 
@@ -30,8 +31,16 @@ def sponsor_chain_roots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bed_turnover_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hist.bed_turnover_by_month(tables_of(spark, source_dir))
+    return visits.bed_turnover_by_month(tables_of(spark, source_dir))
 
 
 def average_length_of_stay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hist.average_length_of_stay_by_month(tables_of(spark, source_dir))
+    return visits.average_length_of_stay_by_month(tables_of(spark, source_dir))
+
+
+def readmissions_by_month(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    return visits.readmissions_by_month(tables_of(spark, source_dir), days)
+
+
+def ward_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visits.ward_transfers(tables_of(spark, source_dir))

@@ -40,17 +40,58 @@ SELECT l.start AS patient_num,
 FROM last_step l LEFT JOIN patient p ON p.patient_num = l.cur
 """
 
-BED_TURNOVER_BY_MONTH_SQL = """
-WITH monthly AS (
-    SELECT w.building_num, CAST(date_trunc('month', s.going_out_date) AS DATE) AS month,
-           count(*) AS discharges
-    FROM patient_going_in_room s
-    JOIN room r ON r.room_num = s.room_num
-    JOIN ward w ON w.f_w_code = r.f_w_code
-    JOIN building b ON b.building_num = w.building_num
-    WHERE s.going_out_date IS NOT NULL
-    GROUP BY 1, 2
+DISCHARGED_CTE = """
+visits AS (
+    SELECT DISTINCT patient_num, arival_serial, admitted_at, discharged_at
+    FROM admission_times WHERE patient_num <> 0
 ),
+discharged AS (
+    SELECT v.*, w.building_num, CAST(date_trunc('month', v.discharged_at) AS DATE) AS month
+    FROM visits v
+    LEFT JOIN (
+        SELECT patient_num, arival_serial, room_num FROM patient_going_in_room
+        QUALIFY row_number() OVER (PARTITION BY patient_num, arival_serial
+                                   ORDER BY going_in_time DESC, room_num DESC) = 1
+    ) s ON s.patient_num = v.patient_num AND s.arival_serial = v.arival_serial
+    LEFT JOIN (SELECT DISTINCT room_num, f_w_code FROM room) r ON r.room_num = s.room_num
+    LEFT JOIN ward w ON w.f_w_code = r.f_w_code
+    WHERE v.discharged_at >= v.admitted_at
+)"""
+
+READMISSIONS_BY_MONTH_SQL = f"""
+WITH {DISCHARGED_CTE},
+judged AS (
+    SELECT d.*, EXISTS (SELECT 1 FROM visits v
+                        WHERE v.patient_num = d.patient_num AND v.arival_serial <> d.arival_serial
+                          AND v.admitted_at >= d.discharged_at
+                          AND v.admitted_at <= d.discharged_at + INTERVAL 720 HOUR) AS again
+    FROM discharged d
+)
+SELECT month, building_num, count(*) AS discharges, count(*) FILTER (WHERE again) AS readmitted,
+       count(*) FILTER (WHERE again) / count(*) AS rate
+FROM judged GROUP BY month, building_num
+"""
+
+WARD_TRANSFERS_SQL = """
+WITH stays AS (
+    SELECT DISTINCT patient_num, arival_serial, room_num, going_in_time
+    FROM patient_going_in_room WHERE patient_num <> 0 AND arival_serial <> -1
+),
+numbered AS (
+    SELECT s.*, r.f_w_code, row_number() OVER (PARTITION BY patient_num, arival_serial
+                                               ORDER BY going_in_time, s.room_num) AS n
+    FROM stays s LEFT JOIN (SELECT DISTINCT room_num, f_w_code FROM room) r ON r.room_num = s.room_num
+)
+SELECT a.f_w_code AS from_ward, b.f_w_code AS to_ward, count(*) AS moves,
+       count(DISTINCT (a.patient_num, a.arival_serial)) AS visits
+FROM numbered a JOIN numbered b
+  ON b.patient_num = a.patient_num AND b.arival_serial = a.arival_serial AND b.n = a.n + 1
+WHERE a.f_w_code IS DISTINCT FROM b.f_w_code
+GROUP BY a.f_w_code, b.f_w_code
+"""
+
+BED_TURNOVER_BY_MONTH_SQL = f"""
+WITH {DISCHARGED_CTE},
 beds AS (
     SELECT b.building_num,
            CAST(COALESCE(SUM(CASE WHEN r.room_case = 0 AND r.room_type IN (1, 2)
@@ -59,35 +100,15 @@ beds AS (
     LEFT JOIN (room r JOIN ward w ON w.f_w_code = r.f_w_code) ON w.building_num = b.building_num
     GROUP BY b.building_num
 )
-SELECT m.building_num, m.month, m.discharges, b.working_beds,
-       CASE WHEN b.working_beds = 0 THEN NULL
-            ELSE CAST(m.discharges AS DOUBLE) / b.working_beds END AS turnover
-FROM monthly m JOIN beds b ON b.building_num = m.building_num
+SELECT d.building_num, d.month, count(*) AS discharges, b.working_beds,
+       count(*) / NULLIF(b.working_beds, 0) AS turnover
+FROM discharged d JOIN beds b ON b.building_num = d.building_num
+GROUP BY d.building_num, d.month, b.working_beds
 """
 
-# A departure time reads as H:MM or HH:MM with optional :SS, padded with spaces; hours
-# 0-23, minutes and seconds 0-59.
-_TIME = "trim(s.going_out_time)"
-_PARTS_OK = f"""regexp_full_match({_TIME}, '[0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?')
-      AND CAST(split_part({_TIME}, ':', 1) AS INTEGER) < 24
-      AND CAST(split_part({_TIME}, ':', 2) AS INTEGER) < 60
-      AND COALESCE(TRY_CAST(NULLIF(split_part({_TIME}, ':', 3), '') AS INTEGER), 0) < 60"""
-_HOURS = f"""(epoch(CAST(s.going_out_date AS TIMESTAMP))
-        + CAST(split_part({_TIME}, ':', 1) AS BIGINT) * 3600
-        + CAST(split_part({_TIME}, ':', 2) AS BIGINT) * 60
-        + COALESCE(TRY_CAST(NULLIF(split_part({_TIME}, ':', 3), '') AS BIGINT), 0)
-        - epoch(s.going_in_time)) / 3600.0"""
-
 AVERAGE_LENGTH_OF_STAY_BY_MONTH_SQL = f"""
-WITH measured AS (
-    SELECT w.building_num, CAST(date_trunc('month', s.going_out_date) AS DATE) AS month,
-           {_HOURS} AS hours
-    FROM patient_going_in_room s
-    JOIN room r ON r.room_num = s.room_num
-    JOIN ward w ON w.f_w_code = r.f_w_code
-    JOIN building b ON b.building_num = w.building_num
-    WHERE s.going_out_date IS NOT NULL AND s.going_out_time IS NOT NULL AND {_PARTS_OK}
-)
-SELECT building_num, month, count(*) AS stays, avg(hours) AS mean_hours
-FROM measured WHERE hours >= 0 GROUP BY building_num, month
+WITH {DISCHARGED_CTE}
+SELECT building_num, month, count(*) AS visits,
+       avg(epoch(discharged_at) - epoch(admitted_at)) / 3600 AS mean_hours
+FROM discharged GROUP BY building_num, month
 """

@@ -4,7 +4,7 @@ Standalone queries over the source tables registered as views under their own na
 see ``census_sql`` for how they are used.
 """
 
-from wardwatch.plans.census_sql import CENSUS_CTE, CLASSIFIED_CTE
+from wardwatch.plans.census_sql import OPEN_CONDITION, CENSUS_CTE, CLASSIFIED_CTE
 
 _CATEGORIES = ("officer", "enlisted", "worker", "officer_family", "enlisted_family", "civilian")
 _TYPES = (("general", 1), ("care", 2))
@@ -273,7 +273,7 @@ _CATEGORISED = " + ".join(f"{c}_{t}" for c in _CATEGORIES for t, _ in _TYPES)
 UNCATEGORISED_OCCUPANTS_SQL = f"""
 WITH {COUNTERS_CTE}
 SELECT building_num, headcount, {_CATEGORISED} AS categorised,
-       greatest(headcount - ({_CATEGORISED}), 0) AS uncategorised
+       headcount - ({_CATEGORISED}) AS uncategorised
 FROM counters
 """
 
@@ -335,15 +335,15 @@ LOAD_HOSPITAL_TABLES_SQL = "\nUNION ALL\n".join(
     )
 )
 
-STALE_OPEN_STAYS_SQL = """
-SELECT patient_num, arival_serial, room_num, going_in_time,
-       CAST(date_diff('day', CAST(going_in_time AS DATE),
-                      CAST((SELECT max(going_in_time) FROM patient_going_in_room) AS DATE)) AS BIGINT)
-           AS open_days
-FROM patient_going_in_room s
-WHERE s.going_out_date IS NULL AND (s.going_out_time IS NULL OR s.going_out_time = '')
-  AND date_diff('day', CAST(going_in_time AS DATE),
-                CAST((SELECT max(going_in_time) FROM patient_going_in_room) AS DATE)) >= 30
+STALE_OPEN_STAYS_SQL = f"""
+WITH {CENSUS_CTE},
+latest AS (SELECT max(going_in_time) AS at FROM patient_going_in_room)
+SELECT s.patient_num, s.arival_serial, s.room_num, s.going_in_time,
+       CAST(floor((epoch(latest.at) - epoch(s.going_in_time)) / 86400) AS BIGINT) AS open_days
+FROM patient_going_in_room s, latest
+WHERE {OPEN_CONDITION} AND epoch(latest.at) - epoch(s.going_in_time) >= 30 * 86400
+  AND EXISTS (SELECT 1 FROM census c WHERE c.patient_num = s.patient_num
+                AND c.arival_serial = s.arival_serial AND c.room_num = s.room_num)
 """
 
 CENSUS_BY_WARD_NAME_SQL = f"""

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import report as rep
+from wardwatch.operators import shape
 from wardwatch.operators.export import export_report, normalise_format, read_export
 from wardwatch.operators.occupancy import building_summary
 from wardwatch.plans.common import tables_of
 from wardwatch.session import work_folder
 
-DEFAULT_TITLE = "تقرير نسب الأشغال"
+DEFAULT_TITLE = "Bed occupancy by building"
 
 
 def occupancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,3 +59,12 @@ def export_occupancy_report(
     target = path or work_folder(spark, f"occupancy-report-{name}")
     schema = export_report(occupancy_report(spark, source_dir), target, name, title, at)
     return read_export(spark, target, name, schema)
+
+
+def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The building summary in the report's column layout, its own extra columns last.
+
+    Report columns that the summary lacks are NULL.
+    """
+    summary = building_summary(tables_of(spark, source_dir))
+    return shape.conform_columns(summary, rep.report_layout(), drop=("building_num",))

@@ -24,6 +24,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "patient": _schema(("patient_num", L), ("rank", I), ("kinship_patient_num", L)),
     "arrival": _schema(("patient_num", L), ("arival_serial", L), ("arival_time", TS)),
     "patient_in": _schema(("patient_num", L), ("arival_serial", L), ("present_in", I)),
+    "admission_times": _schema(
+        ("patient_num", L), ("arival_serial", L), ("admitted_at", TS), ("discharged_at", TS)
+    ),
     "patient_going_in_room": _schema(
         ("patient_num", L),
         ("arival_serial", L),
@@ -48,7 +51,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
+# The tables the census and the audit are made from; admission times serve only indicators.
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in TABLE_SCHEMAS if n != "admission_times")
 
 # Output schema of the occupancy report (detail rows and total row).
 REPORT_COUNTERS: tuple[str, ...] = (

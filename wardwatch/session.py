@@ -6,8 +6,6 @@ on a cluster the same settings belong in the cluster configuration.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,17 +56,12 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and exports below it. When the
-    setting is absent, a local session gets a fresh folder of its own; a cluster
-    session must name a shared one, because a machine-local folder would be lost with
-    its executor.
+    setting is absent this is an error: a machine-local folder would be lost with its
+    executor.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -78,12 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on shared storage for it"
-        )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardwatch-ckpt-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage for it")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -91,11 +79,3 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return os.fspath(path)

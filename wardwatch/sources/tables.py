@@ -42,6 +42,8 @@ def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
         return True
     if type(stored) in _INTEGRAL_WIDTH and type(declared) in _INTEGRAL_WIDTH:
         return _INTEGRAL_WIDTH[type(stored)] <= _INTEGRAL_WIDTH[type(declared)]
+    if isinstance(declared, T.DoubleType):
+        return isinstance(stored, T.FloatType) or _INTEGRAL_WIDTH.get(type(stored), 8) <= 4
     if isinstance(stored, T.ArrayType) and isinstance(declared, T.ArrayType):
         return _readable_as(stored.elementType, declared.elementType)
     return False

@@ -1,113 +1,39 @@
-"""The access audit and hourly outcome counts over a stream of login requests."""
+"""The access audit and hourly outcome counts over a stream of login requests.
+
+Copies of an attempt are dropped by id alone, so the stream's state holds attempt ids and
+nothing else. Each micro-batch is then audited like a batch of its own, against the accounts
+table as it is, and no credential is written anywhere.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.codes import DEFAULT_CODES, Codes
-from wardwatch.operators.access import (
-    account_credentials,
-    account_names,
-    parse_login_requests,
-)
-from wardwatch.plans.common import write_table
+from wardwatch.operators.access import access_audit
 from wardwatch.session import work_folder
 from wardwatch.sources.tables import read_table
-from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
-
-
-def account_lookups(
-    users: DataFrame, base: str, codes: Codes = DEFAULT_CODES
-) -> tuple[DataFrame, DataFrame]:
-    """The two account summaries the audit joins against, built once for a stream.
+from wardwatch.streaming.common import (
+    merge_batches,
+    read_batches,
+    read_table_before,
+    run_available,
+    stream_table,
+    write_batches,
+)
 
-    Each is written to ``base``, hash-partitioned on its join keys and kept (memory,
-    spilling to disk), so micro-batches neither re-aggregate the accounts table nor
-    shuffle the summaries again; a lost executor's share is rebuilt from the files.
-    """
-    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = account_names(users).select(
-        F.col("user_name").alias("__name"),
-        F.col("group_code").alias("__lowest_group"),
-        F.lit(True).alias("__known"),
-    )
-    creds = account_credentials(users, codes).select(
-        F.col("user_name").alias("__cname"),
-        F.col("credential").alias("__cred"),
-        "allowed_group",
-        F.lit(True).alias("__cred_ok"),
-    )
-    names = (
-        write_table(names, f"{base}/account_names", "account-names")
-        .repartition(parts, "__name")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    creds = (
-        write_table(creds, f"{base}/account_credentials", "account-credentials")
-        .repartition(parts, "__cname", "__cred")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return names, creds
+AUDIT_SCHEMA = (
+    "attempt_id long, received_at timestamp, user_name string, outcome string, group_code int"
+)
+COUNTS_SCHEMA = "window_start timestamp, outcome string, attempts long"
 
 
-def classify_stream(
-    attempts: DataFrame, names: DataFrame, creds: DataFrame, codes: Codes = DEFAULT_CODES
+def _new_requests(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None
 ) -> DataFrame:
-    """The audit outcome for a stream of parsed attempts.
-
-    Same rules as ``operators.access.classify_attempts``; the account summaries from
-    ``account_lookups`` are the static sides of stream-static left joins.
-    """
-    looked = F.col("status").isNull()
-    joined = attempts.join(
-        creds,
-        looked & (F.col("user_name") == F.col("__cname")) & (F.col("credential") == F.col("__cred")),
-        "left",
-    ).join(names, looked & (F.col("user_name") == F.col("__name")), "left")
-    lowest_allowed = F.col("__lowest_group").isin(*codes.allowed_groups)
-    outcome = (
-        F.when(F.col("status").isNotNull(), F.col("status"))
-        .when(F.col("allowed_group").isNotNull(), F.lit("OK"))
-        .when(F.col("__known").isNull(), F.lit("UNKNOWN_USER"))
-        .when(F.col("__cred_ok").isNull(), F.lit("BAD_CREDENTIAL"))
-        .when(F.col("__lowest_group").isNull() | ~lowest_allowed, F.lit("GROUP_DENIED"))
-        .otherwise(F.lit("UNDETERMINED"))
-    )
-    return joined.select(
-        "attempt_id",
-        "received_at",
-        "user_name",
-        outcome.alias("outcome"),
-        F.when(looked, F.col("allowed_group")).cast("int").alias("group_code"),
-    )
-
-
-def audit_stream(
-    spark: SparkSession,
-    source_dir: str,
-    base: str,
-    max_files_per_trigger: int | None = None,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Streaming audit rows, one per attempt over the whole stream, and the kept lookups.
-
-    Copies of an attempt are dropped by streaming de-duplication of the parsed rows. It
-    has no watermark, so a copy or a first arrival is handled correctly however late it
-    comes; the seen attempts live in the state store in the checkpoint folder.
-    """
+    """Each attempt once over the whole stream, however late a copy comes (no watermark)."""
     requests = stream_table(spark, source_dir, "requests", max_files_per_trigger)
-    users = read_table(spark, source_dir, "users")
-    names, creds = account_lookups(users, base)
-    return classify_stream(parse_login_requests(requests), names, creds), [names, creds]
-
-
-def _run_and_release(writer, kept: list[DataFrame]) -> None:
-    try:
-        run_available(writer)
-    finally:
-        for df in kept:
-            df.unpersist()
+    return requests.dropDuplicates(["attempt_id"])
 
 
 def streaming_access_audit(
@@ -117,24 +43,25 @@ def streaming_access_audit(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append one outcome per attempt to a Parquet table; return the table.
+    """Audit requests as they arrive; return the outcomes so far, one per attempt.
 
-    The file sink commits each micro-batch once through its log, and the checkpoint
-    keeps the source offsets and the seen attempt ids, so a restart with the same
+    Each micro-batch writes a folder below ``output``. A restart with the same ``output`` and
     ``checkpoint`` resumes without losing or repeating attempts.
     """
-    base = work_folder(spark, "stream-access-audit")
+    base = None if output and checkpoint else work_folder(spark, "stream-access-audit")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    audit, kept = audit_stream(spark, source_dir, base, max_files_per_trigger)
+
+    def audited(batch: DataFrame) -> DataFrame:
+        return access_audit(batch, read_table(batch.sparkSession, source_dir, "users"))
+
     writer = (
-        audit.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        _new_requests(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batches(output, audited))
     )
-    _run_and_release(writer, kept)
-    return spark.read.parquet(output)
+    run_available(writer)
+    return read_batches(spark, output, AUDIT_SCHEMA)
 
 
 def streaming_outcome_counts_by_hour(
@@ -146,21 +73,24 @@ def streaming_outcome_counts_by_hour(
 ) -> DataFrame:
     """Distinct attempts per (clock hour, outcome), kept current as requests arrive.
 
-    A stateful aggregation without watermark, so late requests still count in their
-    own hour. Each micro-batch appends the groups it changed (update mode) to a change
-    table, and the result is the latest row per (hour, outcome).
+    Late requests count in their own hour.
     """
-    base = work_folder(spark, "stream-outcomes-by-hour")
+    base = None if output and checkpoint else work_folder(spark, "stream-outcomes-by-hour")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    audit, kept = audit_stream(spark, source_dir, base, max_files_per_trigger)
-    counts = audit.groupBy(
-        F.date_trunc("hour", "received_at").alias("window_start"), "outcome"
-    ).agg(F.count(F.lit(1)).alias("attempts"))
+
+    def counted(batch: DataFrame) -> DataFrame:
+        audit = access_audit(batch, read_table(batch.sparkSession, source_dir, "users"))
+        hour = F.date_trunc("hour", "received_at").alias("window_start")
+        return audit.groupBy(hour, "outcome").agg(F.count(F.lit(1)).alias("attempts"))
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "outcome").agg(F.sum("attempts").alias("attempts"))
+
     writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes(output))
+        _new_requests(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge_batches(output, COUNTS_SCHEMA, counted, added))
     )
-    _run_and_release(writer, kept)
-    return latest_rows(spark, output, ["window_start", "outcome"], counts.schema)
+    run_available(writer)
+    return read_table_before(spark, output, COUNTS_SCHEMA)

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.functions.numbers import coerce_text_to_long
+from wardwatch.operators.bed_returns import latest_per_ward
 from wardwatch.session import work_folder
-from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
+from wardwatch.streaming.common import (
+    merge_batches,
+    read_table_before,
+    run_available,
+    stream_table,
+)
+
+LATEST_SCHEMA = "f_w_code long, return_id long, reported_at timestamp, beds long"
 
 
 def bed_returns_upsert_stream(
@@ -19,32 +26,23 @@ def bed_returns_upsert_stream(
 ) -> DataFrame:
     """Keep a table keyed by ward with its latest return; return the table.
 
-    The keyed state is a streaming max over (reported_at, return_id) per ward, so a
-    late return replaces the stored one only when it is newer, or equally new with a
-    greater id. Each micro-batch appends the wards whose latest return changed (update
-    mode), with the cleaned count, to a change table; the table keyed by ward is the
-    latest row per ward. Max is idempotent and appends are tagged by batch, so a batch
-    replayed after a restart changes nothing.
+    A late return replaces the stored one only when it is newer, or equally new with a
+    greater id, so applying a batch again changes nothing.
     """
     base = None if output and checkpoint else work_folder(spark, "stream-bed-returns")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    latest = (
-        stream_table(spark, source_dir, "bed_returns", max_files_per_trigger)
-        .where(F.col("f_w_code").isNotNull())
-        .groupBy("f_w_code")
-        .agg(F.max(F.struct("reported_at", "return_id", "beds_text")).alias("latest"))
-        .select(
-            "f_w_code",
-            F.col("latest.return_id").alias("return_id"),
-            F.col("latest.reported_at").alias("reported_at"),
-            coerce_text_to_long(F.col("latest.beds_text")).alias("beds"),
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("reported_at", "return_id", "beds")).alias("latest")
+        return rows.groupBy("f_w_code").agg(latest).select(
+            "f_w_code", "latest.return_id", "latest.reported_at", "latest.beds"
         )
-    )
+
     writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes(output))
+        stream_table(spark, source_dir, "bed_returns", max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge_batches(output, LATEST_SCHEMA, latest_per_ward, newest))
     )
     run_available(writer)
-    return latest_rows(spark, output, ["f_w_code"], latest.schema)
+    return read_table_before(spark, output, LATEST_SCHEMA)

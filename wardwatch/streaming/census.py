@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,14 @@ from wardwatch.operators.census import is_open, located_rooms, present_admission
 from wardwatch.plans.common import write_table
 from wardwatch.session import work_folder
 from wardwatch.sources.tables import Tables
-from wardwatch.streaming.common import append_changes, latest_rows, run_available, stream_table
+from wardwatch.streaming.common import (
+    merge_batches,
+    read_table_before,
+    run_available,
+    stream_table,
+)
+
+HEADCOUNT_SCHEMA = "building_num long, headcount long"
 
 
 def visit_weights(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -52,49 +58,40 @@ def streaming_census_by_building(
 ) -> DataFrame:
     """Census rows per building, maintained as stays stream in; returns the table.
 
-    The fixed tables are reduced once, before the stream starts, to per-visit and
-    per-room weights and written to a new work folder, so each micro-batch joins its
-    stays with two compact tables instead of re-running the fixed joins. Each batch
-    appends the buildings whose count changed; the result is the latest row per
-    building.
+    The fixed tables are reduced once, before the stream starts, to per-visit and per-room
+    weights. Each micro-batch counts its stays per room before it joins rooms, so a room
+    that takes a large part of the stays is one row by then.
     """
     base = work_folder(spark, "stream-census")
     output = output or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
     tables = Tables(spark, source_dir)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Written once, then hash-partitioned on the join keys and kept (memory, spilling to
-    # disk): each micro-batch shuffles only its own stays to meet them, and a lost
-    # executor's share is rebuilt from the written files.
-    visits = (
-        write_table(visit_weights(tables, codes), f"{base}/visit_weights", "visit-weights")
-        .repartition(parts, "patient_num", "arival_serial")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    rooms = (
-        write_table(room_weights(tables), f"{base}/room_weights", "room-weights")
-        .repartition(parts, "room_num")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    write_table(visit_weights(tables, codes), f"{base}/visit_weights", "visit-weights")
+    write_table(room_weights(tables), f"{base}/room_weights", "room-weights")
+
+    def counted(batch: DataFrame) -> DataFrame:
+        session = batch.sparkSession
+        per_room = (
+            batch.join(session.read.parquet(f"{base}/visit_weights"), ["patient_num", "arival_serial"])
+            .groupBy("room_num")
+            .agg(F.sum("visit_weight").alias("rows"))
+        )
+        return (
+            per_room.join(session.read.parquet(f"{base}/room_weights"), "room_num")
+            .groupBy("building_num")
+            .agg(F.sum(F.col("rows") * F.col("room_weight")).cast("long").alias("headcount"))
+        )
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("building_num").agg(F.sum("headcount").alias("headcount"))
+
     stays = (
         stream_table(spark, source_dir, "patient_going_in_room", max_files_per_trigger)
         .where(is_open() & (F.col("patient_num") != codes.placeholder_patient))
         .select("patient_num", "arival_serial", "room_num")
     )
-    counts = (
-        stays.join(visits, ["patient_num", "arival_serial"])
-        .join(rooms, "room_num")
-        .groupBy("building_num")
-        .agg(F.sum(F.col("visit_weight") * F.col("room_weight")).cast("long").alias("headcount"))
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes(output))
+    writer = stays.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        merge_batches(output, HEADCOUNT_SCHEMA, counted, added)
     )
-    try:
-        run_available(writer)
-    finally:
-        visits.unpersist()
-        rooms.unpersist()
-    return latest_rows(spark, output, ["building_num"], counts.schema)
+    run_available(writer)
+    return read_table_before(spark, output, HEADCOUNT_SCHEMA)

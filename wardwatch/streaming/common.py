@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,46 +49,78 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-BATCH_COLUMN = "batch_id"
+def _complete_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The completely written folder of each micro-batch below ``path``.
+
+    A batch that was interrupted leaves a folder without success marker, and a replay
+    writes a folder of its own, so nothing is ever overwritten or deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    folders = {}
+    for status in fs.listStatus(root):
+        folder = status.getPath()
+        number = folder.getName().split("-")[0]
+        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            folders.setdefault(int(number), folder.toString())
+    return folders
+
 
+def _write_once(df: DataFrame, path: str, batch_id: int) -> None:
+    if batch_id not in _complete_folders(df.sparkSession, path):
+        df.write.parquet(f"{path}/{batch_id}-{uuid.uuid4().hex[:12]}")
 
-def append_changes(path: str):
-    """A foreachBatch function that appends each batch's changed rows to ``path``.
 
-    Used with update output mode: every micro-batch holds the new values of the keys it
-    changed. Rows are tagged with the batch id, and nothing is ever deleted; a batch
-    replayed after a restart appends the same rows again, which ``latest_rows`` reads
-    as one.
-    """
+def _adaptive(batch: DataFrame) -> DataFrame:
+    """Let Spark split hot keys in the joins of this micro-batch, as in batch jobs."""
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    return batch
+
+
+def write_batches(path: str, change: Callable[[DataFrame], DataFrame]):
+    """A foreachBatch function that writes ``change(batch)`` to a folder of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).parquet(path)
+        _write_once(change(_adaptive(batch)), path, batch_id)
 
     return write
 
 
-def latest_rows(
-    spark: SparkSession, path: str, keys: list[str], schema: T.StructType
-) -> DataFrame:
-    """The current keyed table: for each key, its row from the latest batch.
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches so far; a replayed batch counts once."""
+    folders = _complete_folders(spark, path)
+    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
+
+
+def merge_batches(
+    path: str,
+    schema: T.StructType,
+    change: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+):
+    """A foreachBatch function that keeps a table with one row per key.
 
-    ``schema`` gives the columns (keys and values) of an empty result, for a stream that
-    has written nothing yet.
+    Every batch writes the whole table anew: ``merge`` of the last table's rows and
+    ``change(batch)``. The keys are few (wards, buildings, hours), so a table stays small
+    however long the stream runs. A replayed batch starts from the table before it.
     """
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = changes.groupBy(*keys).agg(
-        F.max(F.struct(BATCH_COLUMN, *values)).alias("__latest")
-    )
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = read_table_before(spark, path, schema, batch_id)
+        _write_once(merge(before.unionByName(change(_adaptive(batch)))), path, batch_id)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return write
+
+
+def read_table_before(
+    spark: SparkSession, path: str, schema: T.StructType, batch_id: float = float("inf")
+) -> DataFrame:
+    """The keyed table as it was before ``batch_id``; by default the current one."""
+    earlier = {n: f for n, f in _complete_folders(spark, path).items() if n < batch_id}
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(earlier[max(earlier)])
