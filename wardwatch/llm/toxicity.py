@@ -161,8 +161,12 @@ def fit_field(texts: list[bytes], toxic: list[bool], toxic_share: float) -> Toxi
     ``toxic_share`` is the share of toxic documents among all labelled ones; the score is
     calibrated to it. Without both classes the score is that share everywhere.
     """
-    words = [plain_words(t) for t in texts]
-    sets = [{*w, *map(stem_of, w)} for w in words]
+    # One object per distinct word and stem, however often it occurs.
+    pool: dict[bytes, bytes] = {}
+    words = [[pool.setdefault(w, w) for w in plain_words(t)] for t in texts]
+    stems = {w: stem_of(w) for w in pool}
+    pool |= {s: s for s in stems.values()}
+    sets = [{*w, *(pool[stems[x]] for x in w)} for w in map(set, words)]
     marks = marking_words(
         [s for s, y in zip(sets, toxic) if y], [s for s, y in zip(sets, toxic) if not y]
     )
@@ -176,11 +180,12 @@ def fit_field(texts: list[bytes], toxic: list[bool], toxic_share: float) -> Toxi
     labels = np.concatenate(
         [
             np.array(
-                [*(y and (w in marks or stem_of(w) in marks) for w in t), False], dtype=np.int64
+                [*(y and (w in marks or stems[w] in marks) for w in t), False], dtype=np.int8
             )
             for t, y in zip(words, toxic)
         ]
     )
+    del sets, counts, pool, stems
     model = ToxicityModel(vocabulary, np.zeros(len(vocabulary) + 1), np.zeros((2, 2)), constant)
     _train(model, model.numbers(words), labels)
 
@@ -204,15 +209,17 @@ def _train(model: ToxicityModel, numbers: np.ndarray, labels: np.ndarray) -> Non
         miss = labels - found.T.ravel()[: len(labels)]
         slope = sum(np.bincount(i, miss, width) for i in numbers) - RIDGE * model.weights
         following = scores[1:] + back[1:]
-        logs = np.array(
-            [
-                [np.full_like(following, model.moves[0, 0]), model.moves[0, 1] + following],
-                [ahead[:-1] + model.moves[1, 0], ahead[:-1] + model.moves[1, 1] + following],
-            ]
-        )
-        joint = np.exp(logs - logs.max(axis=(0, 1)))
-        joint /= joint.sum(axis=(0, 1))
-        move_slope = pairs - joint.sum(axis=(2, 3)) - RIDGE * model.moves
+        moved = np.zeros((2, 2))
+        for here, onward in zip(ahead[:-1], following):
+            logs = np.array(
+                [
+                    [np.full_like(here, model.moves[0, 0]), model.moves[0, 1] + onward],
+                    [here + model.moves[1, 0], here + model.moves[1, 1] + onward],
+                ]
+            )
+            joint = np.exp(logs - logs.max(axis=(0, 1)))
+            moved += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+        move_slope = pairs - moved - RIDGE * model.moves
         for values, change, total in (
             (model.weights, slope, seen[0]),
             (model.moves, move_slope, seen[1]),
@@ -264,11 +271,16 @@ def fit_toxicity(
         .join(F.broadcast(chosen[0].union(chosen[1])), "id")
         .filter("text is not null")
         .orderBy("id", "text")
-        .collect()
+        .select(F.encode("text", "UTF-8").alias("text"), "toxic")
+        .toLocalIterator()
     )
+    texts, toxic = [], []
+    for row in rows:
+        texts.append(bytes(row["text"]))
+        toxic.append(row["toxic"] == 1)
     return fit_field(
-        [r["text"].encode() for r in rows],
-        [r["toxic"] == 1 for r in rows],
+        texts,
+        toxic,
         counts.get(1, 0) / total if total else 0.0,
     )
 
