@@ -58,16 +58,18 @@ def marking_words(toxic: list[set[bytes]], clean: list[set[bytes]]) -> set[bytes
     Greedy: takes the word that occurs in most documents that still lack marking words. A
     group of copies is covered by its first few, so its other words are not taken for toxic.
     """
-    clean_counts = Counter(w for words in clean for w in words)
+    counts = Counter(w for words in toxic for w in words)
+    usual = {w for w, n in counts.items() if n >= LEAST_DOCUMENTS}
+    del counts
+    clean_counts = Counter(w for words in clean for w in words & usual)
     holders: dict[bytes, set[int]] = defaultdict(set)
     for i, words in enumerate(toxic):
-        for word in words:
+        for word in words & usual:
             holders[word].add(i)
     frequent = {
         word: docs
         for word, docs in holders.items()
-        if len(docs) >= LEAST_DOCUMENTS
-        and len(docs) * (len(clean) + 1) >= LEAST_LIFT * (clean_counts[word] + 0.05) * len(toxic)
+        if len(docs) * (len(clean) + 1) >= LEAST_LIFT * (clean_counts[word] + 0.05) * len(toxic)
     }
     chosen: set[bytes] = set()
     marked = Counter()
