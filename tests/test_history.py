@@ -23,14 +23,20 @@ WITH q AS (
                   AND i.arival_serial = s.arival_serial)
       AND EXISTS (SELECT 1 FROM arrival a WHERE a.patient_num = s.patient_num
                   AND a.arival_serial = s.arival_serial)
-      AND (s.going_out_date IS NOT NULL OR s.going_out_time IS NULL OR s.going_out_time = '')
+      AND (s.going_out_date IS NOT NULL
+           OR ((s.going_out_time IS NULL OR s.going_out_time = '')
+               AND EXISTS (SELECT 1 FROM patient_in i WHERE i.patient_num = s.patient_num
+                           AND i.arival_serial = s.arival_serial AND i.present_in = 1)))
 ),
 spans AS (
     SELECT building_num, CAST(going_in_time AS DATE) + 1 AS first_day, going_out_date AS last_in
     FROM q
     WHERE going_out_date IS NULL OR going_out_date >= CAST(going_in_time AS DATE) + 1
 ),
-bound AS (SELECT max(greatest(first_day, COALESCE(last_in + 1, first_day))) AS last_day FROM spans)
+bound AS (
+    SELECT max(greatest(CAST(going_in_time AS DATE) + 1, going_out_date)) AS last_day
+    FROM patient_going_in_room
+)
 SELECT building_num, CAST(d AS DATE) AS day, count(*) AS n
 FROM spans, bound,
      LATERAL unnest(generate_series(first_day, COALESCE(last_in, last_day), INTERVAL 1 DAY)) t(d)
@@ -49,7 +55,9 @@ def test_daily_census_matches_day_by_day_count(spark, data_root):
         brute[(b, day)] = n
     assert all(got.get(k) == v for k, v in brute.items())
     assert all(v == brute.get(k, 0) for k, v in got.items())
-    # Every building's series has one row per day, without gaps.
+    # Every building has one row per day, without gaps, from the first day to the last.
+    assert len({b for b, _ in got}) == 13
+    assert len(got) == 13 * len({day for _, day in got})
     per_building = defaultdict(list)
     for b, day in got:
         per_building[b].append(day)
