@@ -136,6 +136,7 @@ def test_personal_data_formats_and_offsets(spark):
         (3, None),
         (4, ""),
         (5, "x@y.z-a@b.c"),
+        (6, "41 11 11 11 11 11 11 11"),
     ]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     found = personal_data(frame)
@@ -149,6 +150,7 @@ def test_personal_data_formats_and_offsets(spark):
         3: [],
         4: [],
         5: [("email", "x@y.z-a")],
+        6: [("card", "41 11 11 11 11 11 11 11")],
     }
     clean = frame.join(found, "doc_id").select("doc_id", redacted(F.col("text"), F.col("base")).alias("t"))
     assert {r["doc_id"]: r["t"] for r in clean.collect()}[2] == "[phone] from [ip] not 10.0.0.256"

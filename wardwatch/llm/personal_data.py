@@ -29,12 +29,13 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "local": r"(?<![0-9+(])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
+# What every match of a pattern contains; texts without it are not searched.
 HINTS = {
     "email": "@",
-    "ip": ".",
-    "card": None,
-    "phone": "+",
-    "local": None,
+    "ip": "[.]",
+    "card": "[0-9](?:[ -]?[0-9]){11}",
+    "phone": "[+]",
+    "local": "[0-9]{3}",
 }
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT_LETTERS = 24
@@ -83,8 +84,7 @@ def _found(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
-    likely = F.contains(text, F.lit(HINTS[kind])) if HINTS[kind] else text.rlike("[0-9]{3}")
-    return F.when(likely, spans).otherwise(none)
+    return F.when(text.rlike(HINTS[kind]), spans).otherwise(none)
 
 
 def _digits(text: Column) -> Column:
