@@ -83,6 +83,21 @@ def test_large_groups_of_near_copies_hold_together(spark, monkeypatch):
     assert {r["component_id"] for r in near_duplicates(frame).collect()} == {0}
 
 
+def test_pairs_inside_a_large_family_of_similar_texts(spark, monkeypatch):
+    from wardwatch.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "NODE_LIMIT", 8)
+    rng = random.Random(7)
+    shared = words(rng, 180)
+    rows = []
+    for i in range(0, 400, 2):
+        own = words(rng, 20)
+        rows += [(i, " ".join(shared + own)), (i + 1, " ".join([*shared, *own[:-8], *words(rng, 8)]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 @pytest.mark.parametrize("bucket_strings", [2000, 1])
 def test_repeated_passages_match_brute_force(documents, texts, bucket_strings):
     first, want = {}, {}

@@ -7,11 +7,14 @@ small nodes, where all members are compared on their full shingle sets. Several
 independent trees bring the recall of every single link close to one.
 
 * Only nodes with more than ``NODE_LIMIT`` members branch again, down to ``LEVELS``.
-* What is still larger then is a large group of near copies. It is dealt at random into
-  parts of that size, and the members with the most links of each group are compared with
-  every part, so a copy that resembles only the group's original still finds it.
+* What is still larger then is a large group of near copies, or of texts that share most of
+  their words. It is dealt at random into parts of that size, and the members with the most
+  links are compared with every part, which connects most near copies of one original.
+* Members of a large node that are still apart are then dealt anew by what they are connected
+  with, and every two parts are compared in a task of their own. So all members of a node
+  meet unless they are already connected, whatever its size.
 * Equal shingle sets are one member from the start, and later trees skip the nodes whose
-  members are already connected. No step lists all pairs of a group.
+  members are already connected.
 """
 
 from __future__ import annotations
@@ -159,6 +162,66 @@ def _compare(percent: int):
     return run
 
 
+def links_across(
+    left: list[np.ndarray], right: list[np.ndarray], groups: tuple[np.ndarray, np.ndarray], percent: int
+) -> set[tuple[int, int]]:
+    """The pairs of different ``groups`` that a link between a left and a right member joins."""
+    own, other = groups
+    sizes = np.array([len(s) for s in right])
+    known, codes = np.unique(np.concatenate(right), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    marked = np.zeros(len(known), dtype=np.int64)
+    joined: set[tuple[int, int]] = set()
+    for shingles, group in zip(left, own):
+        apart = other != group
+        if not apart.any():
+            continue
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        at = at[known[at] == shingles]
+        marked[at] = 1
+        shared = np.add.reduceat(marked[codes], starts)
+        marked[at] = 0
+        linked = apart & (100 * shared >= percent * (sizes + len(shingles) - shared))
+        joined.update((int(group), int(g)) for g in np.unique(other[linked]))
+    return joined
+
+
+def _compare_parts(percent: int):
+    """Links between the two parts of each task; the rows of a task follow each other."""
+
+    def links(task: tuple, rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+        _, low, high = task
+        sides = [[r for r in rows if r[0] == part] for part in (low, high)]
+        if not all(sides):
+            return []
+        left, right = ([np.frombuffer(r[2], np.uint64) for r in side] for side in sides)
+        own, other = (np.array([r[1] for r in side], dtype=np.int64) for side in sides)
+        return list(links_across(left, right, (own, other), percent))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list = []
+        current = None
+        for batch in batches:
+            found = []
+            columns = [batch.column(i).to_pylist() for i in range(6)]
+            for node, low, high, *row in zip(*columns):
+                if (node, low, high) != current:
+                    if rows:
+                        found += links(current, rows)
+                    current, rows = (node, low, high), []
+                rows.append(tuple(row))
+            yield _edges(found)
+        if rows:
+            yield _edges(links(current, rows))
+
+    return run
+
+
+def _edges(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = np.array(rows, dtype=np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(columns[:, i]) for i in range(2)], ["a", "b"])
+
+
 def _links(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
     columns = np.array(rows, dtype=np.int64).reshape(-1, 4)
     return pa.RecordBatch.from_arrays(
@@ -235,11 +298,11 @@ def near_duplicates(
         later.union(pivots).distinct(), joined
     )
     late = _compared(open_members, sets, percent, "late-links")
-    groups = connected_components(
-        joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-            late.select("a", "b")
-        )
-    ).withColumnRenamed("node", "id")
+    groups = connected_components(_edges_of(joined).union(late.select("a", "b")))
+    across = _across_parts(nodes.filter("large").select("node", "id"), groups, sets, percent)
+    if not across.isEmpty():
+        groups = connected_components(_edges_of(groups).union(across))
+    groups = groups.withColumnRenamed("node", "id")
 
     named = (
         distinct.select("digest", F.col("id"))
@@ -300,6 +363,64 @@ def _pivots(large: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _edges_of(components: DataFrame) -> DataFrame:
+    """Known components as links to their smallest members."""
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _across_parts(large: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of large nodes that ``groups`` does not connect.
+
+    Members of one large component share parts of their own, which are never compared with
+    each other; all others are dealt by component.
+    """
+    members = stored(
+        large.join(respread(groups.withColumnRenamed("node", "id")), "id", "left").select(
+            "node", "id", F.coalesce("component", "id").alias("component")
+        ),
+        "large-nodes",
+    )
+    sizes = members.groupBy("node", "component").agg(F.count("*").alias("size"))
+    own = F.col("size") > NODE_LIMIT // 2
+    rest = sizes.groupBy("node").agg(
+        F.sum(F.when(own, 0).otherwise(F.col("size"))).alias("rest"), F.count("*").alias("components")
+    )
+    sizes = sizes.join(respread(rest.filter("components > 1")), "node")
+    part = F.when(
+        own,
+        F.xxhash64("component", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / NODE_LIMIT))),
+    ).otherwise(F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / NODE_LIMIT)))
+    dealt = stored(
+        members.join(respread(sizes), ["node", "component"]).select(
+            "node", part.alias("part"), "id", "component"
+        ),
+        "large-node-parts",
+    )
+    parts = dealt.groupBy("node", "part").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    others = parts.select("node", *[F.col(c).alias(f"other_{c}") for c in ("part", "least", "most")])
+    tasks = (
+        parts.join(respread(others), "node")
+        .filter("least(least, other_least) < greatest(most, other_most)")
+        .select(
+            "node",
+            "part",
+            F.least("part", "other_part").alias("low"),
+            F.greatest("part", "other_part").alias("high"),
+        )
+    )
+    placed = (
+        dealt.join(sets, "id")
+        .join(respread(tasks), ["node", "part"])
+        .select("node", "low", "high", "part", "component", "shingles")
+        .repartition("node", "low", "high")
+        .sortWithinPartitions("node", "low", "high")
+    )
+    with arrow_rows(large.sparkSession, 1000):
+        return stored(placed.mapInArrow(_compare_parts(percent), "a long, b long"), "part-links")
+
+
 def _unconnected(members: DataFrame, joined: DataFrame) -> DataFrame:
     """The members of parts that hold more than one component so far."""
     known = (
