@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from wardwatch.llm.main_text import extract, main_text
-from wardwatch.llm.mixing import mixing_weights
+from wardwatch.llm.mixing import mix_deviations, mixed_sample, mixing_weights
 from wardwatch.llm.sharding import longest_first, shard_slots, with_shards
 from wardwatch.llm.token_counts import UnigramVocabulary
 from wardwatch.llm.toxicity import fit_toxicity, is_held_out, toxicity_scores
@@ -116,6 +116,22 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing_weights(documents.limit(0)).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    rows = [(i if i % 2 else None, f"{i} " + "w " * 4000, "large", "en") for i in range(400)]
+    rows.append((1000, "w " * 20, "tiny", "en"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    targets = {"source": 0.5, "lang": 1.0}
+    found = mixing_weights(documents, targets)
+    chances = found.toPandas()
+    assert (chances.tokens * chances.probability).sum() / chances.tokens.sum() == pytest.approx(0.5)
+    assert chances[chances.source == "tiny"].probability.tolist() == [pytest.approx(1.0)]
+    report = {(r["target"], r["value"]): r for r in mix_deviations(found, targets).collect()}
+    assert report["source", "tiny"]["expected"] < report["source", "tiny"]["wanted"]
+    kept = [r["doc_id"] for r in mixed_sample(documents, targets).collect()]
+    assert 60 < sum(i is None for i in kept) < 140 and 1000 in kept
+    assert len(kept) == chances.sampled.sum()
+
+
 def test_shards(spark):
     assert longest_first([(1, 5), (2, 4), (3, 3), (4, 2)], 2) == {1: 0, 2: 1, 3: 1, 4: 0}
     rng = random.Random(5)
