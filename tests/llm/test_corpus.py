@@ -7,11 +7,12 @@ import random
 import numpy as np
 import pytest
 
+from wardwatch.llm.decontamination import without_contaminated
 from wardwatch.llm.main_text import extract, main_text
 from wardwatch.llm.mixing import mix_deviations, mixed_sample, mixing_weights
 from wardwatch.llm.sharding import longest_first, shard_slots, with_shards
 from wardwatch.llm.token_counts import UnigramVocabulary
-from wardwatch.llm.toxicity import fit_toxicity, is_held_out, toxicity_scores
+from wardwatch.llm.toxicity import fit_toxicity, is_held_out, toxicity_scores, without_toxic
 from wardwatch.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -47,6 +48,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert dict(rows)[0][span["start"] : span["end"]] in ("vilexa", "vilexo", "grunch")
 
 
+def test_documents_without_an_id_are_rejected_too(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["abc", "bcd", "cde", "def"], k=30))) for i in range(200)]
+    rows = [(i, f"{t} vilexa" if i % 4 == 0 else t) for i, t in rows]
+    rows += [(None, "abc vilexa bcd"), (None, "abc bcd cde"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, "abc vilexa bcd")], "item_id long, text string")
+    for kept in (without_toxic(documents, labels), without_contaminated(documents, benchmark)):
+        left = {r["text"] for r in kept.filter("doc_id is null").collect()}
+        assert left == {"abc bcd cde", None}
+
+
 def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

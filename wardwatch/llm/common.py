@@ -108,3 +108,9 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def quoted(name: str) -> Column:
     """The column called exactly ``name``."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def row_key(id_column: str, text_column: str) -> Column:
+    """The id as a string or, where it is null, a digest of the text."""
+    digest = F.concat(F.lit("text "), F.sha2(quoted(text_column).cast("binary"), 256))
+    return F.coalesce(quoted(id_column).cast("string"), digest)

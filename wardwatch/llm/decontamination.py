@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.common import quoted, text_slices
+from wardwatch.llm.common import quoted, row_key, text_slices
 
 PHRASE_WORDS = 13
 # A document counts as contaminated when at least one word in this many is benchmark text.
@@ -304,5 +304,6 @@ def _merged(spans: str) -> Column:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated by a benchmark, in their own columns."""
-    bad = benchmark_matches(documents, benchmark).filter("contaminated").select("doc_id")
-    return documents.join(bad, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    keyed = documents.withColumn("__key", row_key("doc_id", "text"))
+    bad = benchmark_matches(keyed, benchmark, "__key").filter("contaminated").select("__key")
+    return keyed.join(bad, "__key", "left_anti").select(*map(quoted, documents.columns))

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.common import quoted, text_slices
+from wardwatch.llm.common import quoted, row_key, text_slices
 from wardwatch.llm.decontamination import plain_words
 
 SAMPLE_PER_CLASS = 1_200
@@ -341,6 +341,7 @@ def toxicity_scores(
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with a score below ``REJECTED_FROM``, in their own columns."""
-    scores = toxicity_scores(documents, fit_toxicity(documents, labels))
-    bad = scores.filter(F.col("score") >= REJECTED_FROM).select("doc_id")
-    return documents.join(bad, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    keyed = documents.withColumn("__key", row_key("doc_id", "text"))
+    scores = toxicity_scores(keyed, fit_toxicity(documents, labels), "__key")
+    bad = scores.filter(F.col("score") >= REJECTED_FROM).select("__key")
+    return keyed.join(bad, "__key", "left_anti").select(*map(quoted, documents.columns))
