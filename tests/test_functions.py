@@ -130,3 +130,15 @@ def test_coerce_integers_by_column_type(spark):
     zeros = coerce_integers(df, ["i", "d", "m", "t"], or_zero=True).collect()
     assert tuple(zeros[1]) == (0, 0, 0, 0, "x")
     assert coerce_integers(df, ["t"]).schema["t"].dataType.simpleString() == "bigint"
+
+
+def test_alternating_shares_of_a_stated_total(spark):
+    from wardwatch.plans.bed_returns import alternating_share as job
+    from wardwatch.schemas import TABLE_SCHEMAS
+    from wardwatch.sources.tables import Tables
+
+    row = (1, 2, None, None, None, None, [1, 2, 3, 4, 5, 6])
+    tables = Tables(spark, frames={"bed_returns": spark.createDataFrame([row], TABLE_SCHEMAS["bed_returns"])})
+    assert job(spark, tables, start=1, end=4).first().share == "%38"
+    assert job(spark, tables, start=1, end=4, total=64).first().share == "%12"
+    assert job(spark, tables, total=0).first().share is None

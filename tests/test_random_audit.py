@@ -58,8 +58,7 @@ def audits(draw):
 def test_audit_jobs_match_sql(spark, scratch, generated):
     users, requests = generated
     folder = os.path.join(scratch, uuid.uuid4().hex)
-    for name in ("building", "ward", "room", "patient", "arrival", "patient_in",
-                 "patient_going_in_room", "association_in_room", "bed_returns"):
+    for name in TABLE_SCHEMAS.keys() - {"users", "requests"}:
         spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     spark.createDataFrame(users, TABLE_SCHEMAS["users"]).coalesce(1).write.parquet(f"{folder}/users.parquet")
     spark.createDataFrame(requests, TABLE_SCHEMAS["requests"]).coalesce(1).write.parquet(

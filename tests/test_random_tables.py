@@ -84,8 +84,7 @@ def hospitals(draw):
 
 
 def _write(spark, rows, folder):
-    for name in ("building", "ward", "room", "patient", "arrival", "patient_in",
-                 "patient_going_in_room", "association_in_room", "users", "requests", "bed_returns"):
+    for name in TABLE_SCHEMAS:
         spark.createDataFrame(rows.get(name, []), TABLE_SCHEMAS[name]).coalesce(1).write.parquet(
             f"{folder}/{name}.parquet"
         )

@@ -35,11 +35,19 @@ def coerce_bed_return_numbers_or_zero(bed_returns: DataFrame) -> DataFrame:
 
 
 def alternating_shares(
-    bed_returns: DataFrame, start: int = 0, end: int = 11, even: bool = True
+    bed_returns: DataFrame,
+    start: int = 0,
+    end: int = 11,
+    even: bool = True,
+    total: float | None = None,
 ) -> DataFrame:
-    """Per return, the share of shift counts at even (or odd) positions, as '%N'."""
+    """Per return, the share of shift counts at even (or odd) positions, as '%N'.
+
+    The share is one of ``total`` or, by default, of all of the return's counts.
+    """
+    whole = None if total is None else F.lit(total)
     return bed_returns.select(
-        "return_id", alternating_share("shift_counts", start, end, even).alias("share")
+        "return_id", alternating_share("shift_counts", start, end, even, whole).alias("share")
     )
 
 

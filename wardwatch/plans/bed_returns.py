@@ -21,9 +21,15 @@ def coerce_bed_return_numbers_or_zero(spark: SparkSession, source_dir: str) -> D
 
 
 def alternating_share(
-    spark: SparkSession, source_dir: str, start: int = 0, end: int = 11, even: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    start: int = 0,
+    end: int = 11,
+    even: bool = True,
+    total: float | None = None,
 ) -> DataFrame:
-    return br.alternating_shares(tables_of(spark, source_dir).bed_returns, start, end, even)
+    returns = tables_of(spark, source_dir).bed_returns
+    return br.alternating_shares(returns, start, end, even, total)
 
 
 def latest_bed_return_per_ward(spark: SparkSession, source_dir: str) -> DataFrame:

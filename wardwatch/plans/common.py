@@ -8,8 +8,9 @@ from wardwatch.session import work_folder
 from wardwatch.sources.tables import Tables
 
 
-def tables_of(spark: SparkSession, source_dir: str) -> Tables:
-    return Tables(spark, source_dir)
+def tables_of(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder; ``Tables`` from elsewhere, such as a database, as they are."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
 
 
 def write_table(df: DataFrame, path: str | None, purpose: str) -> DataFrame:

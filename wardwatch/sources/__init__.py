@@ -7,7 +7,7 @@ from wardwatch.sources.tables import (
     read_table,
     table_row_counts,
 )
-from wardwatch.sources.jdbc import read_jdbc_table
+from wardwatch.sources.jdbc import database_tables, read_jdbc_table
 from wardwatch.sources.params import query_with_params
 from wardwatch.sources.views import register_jobs, register_tables
 
@@ -17,6 +17,7 @@ __all__ = [
     "check_schema",
     "read_table",
     "table_row_counts",
+    "database_tables",
     "read_jdbc_table",
     "query_with_params",
     "register_jobs",

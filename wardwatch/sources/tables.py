@@ -12,6 +12,8 @@ and push filters down to the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,11 @@ class SchemaMismatchError(ValueError):
         super().__init__(f"table {table!r}, column {column!r}: {detail}")
         self.table = table
         self.column = column
+        self.detail = detail
+
+
+# How many file footers are read at the same time when every file is checked.
+FOOTERS_AT_ONCE = 16
 
 
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
@@ -69,25 +76,50 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def check_every_file(name: str, table: DataFrame, declared: T.StructType, fmt: str = "parquet") -> None:
+    """Check the schema of each file of ``table``, not only of the one Spark takes it from.
+
+    A file that lacks a column would otherwise read as NULLs. Executors read the footers of
+    many files at the same time; no data is read.
+    """
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    reader = table.sparkSession.read
+
+    def stored_schema(file: str) -> T.StructType:
+        return reader.format(fmt).load(file).schema
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, stored in zip(files, pool.map(stored_schema, files)):
+            try:
+                check_schema(name, stored, declared)
+            except SchemaMismatchError as mismatch:
+                raise SchemaMismatchError(name, mismatch.column, f"{mismatch.detail} in {file}") from None
+
+
 def read_table(
     spark: SparkSession,
     source_dir: str,
     name: str,
     fmt: str = "parquet",
     schema: T.StructType | None = None,
+    every_file: bool = False,
 ) -> DataFrame:
     """Read table ``name`` below ``source_dir`` with its declared schema.
 
-    The folder is listed once; the stored schema comes from the file footers (no data is
-    read) and is checked before the scan is planned. Columns already stored in their
-    declared type pass through untouched, so filters and column pruning still reach
-    the Parquet reader; others are cast (a wider integer, or a wall-clock timestamp
-    read in the session time zone).
+    The folder is listed once; the stored schema comes from a file footer (no data is
+    read) and is checked before the scan is planned, with ``every_file`` for each file of
+    the table. Columns already stored in their declared type pass through untouched, so
+    filters and column pruning still reach the Parquet reader; others are cast (a wider
+    integer, or a wall-clock timestamp read in the session time zone).
     """
     declared = schema or TABLE_SCHEMAS[name]
     path = table_path(source_dir, name, fmt)
     stored_df = spark.read.format(fmt).load(path)
     check_schema(name, stored_df.schema, declared)
+    if every_file:
+        check_every_file(name, stored_df, declared, fmt)
     stored = {f.name.lower(): f for f in stored_df.schema.fields}
     columns = []
     for field in declared.fields:
@@ -100,10 +132,12 @@ def read_table(
 
 
 class Tables:
-    """The hospital tables of one source folder, read on first use and kept.
+    """The hospital tables of one source, read on first use and kept.
 
-    ``tables["room"]`` or ``tables.room`` gives the declared-schema DataFrame. A dict of
-    DataFrames can be given instead of a folder, which is how tests pass small tables.
+    ``tables["room"]`` or ``tables.room`` gives the declared-schema DataFrame. The source is
+    a folder or a ``reader`` that returns the DataFrame of a table name; ``frames`` holds
+    tables given as DataFrames, which take precedence. ``every_file`` checks the schema of
+    each file of a folder's tables.
     """
 
     def __init__(
@@ -112,19 +146,34 @@ class Tables:
         source_dir: str | None = None,
         fmt: str = "parquet",
         frames: dict[str, DataFrame] | None = None,
+        reader: Callable[[str], DataFrame] | None = None,
+        every_file: bool = False,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.reader = reader
+        self.every_file = every_file
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.source_dir is None:
-                raise KeyError(f"table {name!r} was not given")
-            self._frames[name] = read_table(self.spark, self.source_dir, name, self.fmt)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if self.reader is not None:
+            return self.reader(name)
+        if self.source_dir is None:
+            raise KeyError(f"table {name!r} was not given")
+        return read_table(self.spark, self.source_dir, name, self.fmt, every_file=self.every_file)
+
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them exchanged for other DataFrames."""
+        return Tables(
+            self.spark, self.source_dir, self.fmt, self._frames | frames, self.reader, self.every_file
+        )
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
