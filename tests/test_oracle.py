@@ -16,9 +16,11 @@ from wardwatch.plans import (
     diagnostics,
     history,
     history_sql,
+    links_sql,
     loading,
     occupancy,
     occupancy_sql,
+    past_sql,
     report,
 )
 from wardwatch.streaming import access as s_access
@@ -28,6 +30,13 @@ from wardwatch.streaming import census as s_census
 from tests.compare import diff, duckdb_connection
 
 CASES = {
+    "accepted_after_refusals": (access.accepted_after_refusals, access_sql.ACCEPTED_AFTER_REFUSALS_DEFAULT_SQL),
+    "bed_return_history": (bed_returns.bed_return_history, bed_returns_sql.BED_RETURN_HISTORY_SQL),
+    "monthly_peak_occupancy": (history.monthly_peak_occupancy, past_sql.MONTHLY_PEAK_OCCUPANCY_SQL),
+    "occupancy_cube": (occupancy.occupancy_cube, occupancy_sql.OCCUPANCY_CUBE_SQL),
+    "occupancy_report_as_of": (report.occupancy_report_as_of, past_sql.OCCUPANCY_REPORT_AS_OF_DEFAULT_SQL),
+    "source_link_audit": (diagnostics.source_link_audit, links_sql.SOURCE_LINK_AUDIT_SQL),
+    "stay_timeline": (history.stay_timeline, past_sql.STAY_TIMELINE_SQL),
     "readmissions_by_month": (history.readmissions_by_month, history_sql.READMISSIONS_BY_MONTH_SQL),
     "ward_transfers": (history.ward_transfers, history_sql.WARD_TRANSFERS_SQL),
     "load_hospital_tables": (loading.load_hospital_tables, occupancy_sql.LOAD_HOSPITAL_TABLES_SQL),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.joins import left_lookup
+from wardwatch.operators.running import running
 
 REFUSED_OUTCOMES = ("UNKNOWN_USER", "BAD_CREDENTIAL", "GROUP_DENIED", "UNDETERMINED")
 
@@ -258,3 +259,36 @@ def top_refused_users(audit: DataFrame, limit: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("refusals"), F.asc("user_name")).limit(limit)
     position = F.row_number().over(Window.orderBy(F.desc("refusals"), F.asc("user_name")))
     return top.select(position.cast("int").alias("position"), "user_name", "refusals")
+
+
+def accepted_after_refusals(audit: DataFrame, min_refusals: int = 3) -> DataFrame:
+    """Accepted attempts that end a run of at least ``min_refusals`` refused ones.
+
+    A run is all refused attempts of one exact user name since its previous accepted one,
+    in the order of time, ties by attempt_id. Attempts without a readable name or password
+    neither lengthen nor break it. ``first_refused_at`` is when the run began.
+    """
+    accepted = F.col("outcome") == "OK"
+    attempts = audit.where(
+        F.col("user_name").isNotNull() & F.col("outcome").isin("OK", *REFUSED_OUTCOMES)
+    ).select("attempt_id", "user_name", "received_at", accepted.alias("accepted"))
+    # A run and the attempt that ends it have the same number of accepted ones before them.
+    numbered = running(
+        attempts,
+        ["user_name"],
+        ["received_at", "attempt_id"],
+        F.col("accepted").cast("long"),
+        "run",
+        before=True,
+    )
+    ending = F.when(F.col("accepted"), F.struct("attempt_id", "received_at"))
+    return (
+        numbered.groupBy("user_name", "run")
+        .agg(
+            F.max(ending).alias("ending"),
+            F.count_if(~F.col("accepted")).alias("refusals"),
+            F.min(F.when(~F.col("accepted"), F.col("received_at"))).alias("first_refused_at"),
+        )
+        .where(F.col("ending").isNotNull() & (F.col("refusals") >= min_refusals))
+        .select("ending.attempt_id", "user_name", "ending.received_at", "refusals", "first_refused_at")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.operators.running import running
 from wardwatch.functions.numbers import (
     alternating_share,
     coerce_decimal_to_long,
@@ -69,3 +70,46 @@ def latest_per_ward(bed_returns: DataFrame) -> DataFrame:
         F.col("latest.reported_at").alias("reported_at"),
         coerce_text_to_long(F.col("latest.beds_text")).alias("beds"),
     )
+
+
+def counted_returns(bed_returns: DataFrame) -> DataFrame:
+    """The returns that count: of a ward's returns of one instant, the one with the greatest id.
+
+    ``beds`` is the cleaned count, NULL where it cannot be read.
+    """
+    cleaned = bed_returns.where(F.col("f_w_code").isNotNull()).select(
+        "f_w_code", "reported_at", "return_id", coerce_text_to_long("beds_text").alias("beds")
+    )
+    return latest_of_each_instant(cleaned)
+
+
+def latest_of_each_instant(returns: DataFrame) -> DataFrame:
+    """One row per ward and reported_at: that of the greatest return_id.
+
+    Whatever the order in which returns are merged, and however often, the result is the same.
+    """
+    return (
+        returns.groupBy("f_w_code", "reported_at")
+        .agg(F.max(F.struct("return_id", "beds")).alias("last"))
+        .select("f_w_code", "reported_at", "last.return_id", "last.beds")
+    )
+
+
+def bed_count_spans(returns: DataFrame) -> DataFrame:
+    """Since when and until when each ward's reported bed count held.
+
+    ``returns`` has one row per ward and instant, as ``counted_returns`` gives them. A count
+    holds until the ward's next return; successive returns with equal counts, or without a
+    readable one, form one span. The last span of a ward has no end.
+    """
+    ward, order = ["f_w_code"], ["reported_at"]
+    # The greatest (time, beds) of the earlier returns is the return before this one.
+    latest = F.struct("reported_at", "beds")
+    steps = running(returns, ward, order, latest, "previous", "max", before=True)
+    starts = steps.where("previous IS NULL OR NOT previous.beds <=> beds").select(
+        "f_w_code", "reported_at", "beds"
+    )
+    ended = running(
+        starts, ward, order, F.col("reported_at"), "valid_to", "min", before=True, backwards=True
+    )
+    return ended.select("f_w_code", F.col("reported_at").alias("valid_from"), "valid_to", "beds")

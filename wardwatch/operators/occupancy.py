@@ -16,6 +16,7 @@ from wardwatch.functions.rates import percent_half_up, prefix_percent
 from wardwatch.operators.capacity import CAPACITY_COLUMNS, bed_capacity, ward_beds
 from wardwatch.operators.census import (
     census_visits,
+    classified_visits,
     empty_buildings,
     located_rooms,
     room_visit_counts,
@@ -304,3 +305,42 @@ def census_by_ward_name(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFra
     return per_ward.join(
         tables.ward.select("f_w_code", "building_num", display.alias("ward_name")), "f_w_code"
     ).select("f_w_code", "building_num", "ward_name", "occupants", "occupants_general", "occupants_care")
+
+
+CUBE_COLUMNS = ("building_num", "category", "room_type")
+
+
+def occupancy_cube(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Occupants by every mix of building, category and room type, subtotals included.
+
+    ``level`` lists the columns that a row is broken down by, comma-separated, and is empty
+    for the grand total; columns outside it are NULL, and so can values within it be.
+    ``occupants`` and ``companions`` count census rows, ``patients`` distinct patients. There
+    is always a grand total.
+    """
+    rooms = located_rooms(tables).select("room_num", "room_type", "building_num")
+    per_patient = (
+        classified_visits(tables, codes)
+        .join(rooms, "room_num")
+        .groupBy(*CUBE_COLUMNS, "patient_num")
+        .agg(F.count("*").alias("occupants"), F.count_if("has_companion").alias("companions"))
+    )
+    # A row without occupants, so that the grand total is there even for an empty hospital.
+    nobody = tables.spark.range(1).select(
+        *[F.lit(None).cast(per_patient.schema[c].dataType).alias(c) for c in (*CUBE_COLUMNS, "patient_num")],
+        F.lit(0).alias("occupants"),
+        F.lit(0).alias("companions"),
+    )
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    return (
+        per_patient.unionByName(nobody)
+        .cube(*CUBE_COLUMNS)
+        .agg(
+            level.alias("level"),
+            F.sum("occupants").alias("occupants"),
+            F.sum("companions").alias("companions"),
+            F.count_distinct("patient_num").alias("patients"),
+        )
+        .where("occupants > 0 OR level = ''")
+        .select("level", *CUBE_COLUMNS, "occupants", "companions", "patients")
+    )

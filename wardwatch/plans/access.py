@@ -79,3 +79,10 @@ def refused_attempts_by_hour(
 
 def top_refused_users(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
     return acc.top_refused_users(audit_frame(spark, source_dir), limit)
+
+
+def accepted_after_refusals(
+    spark: SparkSession, source_dir: str, min_refusals: int = 3
+) -> DataFrame:
+    """Accepted logins after a run of refused ones, from the written audit."""
+    return acc.accepted_after_refusals(access_audit(spark, source_dir), min_refusals)

@@ -117,3 +117,19 @@ SELECT date_trunc('hour', received_at) AS window_start, outcome,
        count(DISTINCT attempt_id) AS attempts
 FROM audit GROUP BY date_trunc('hour', received_at), outcome
 """
+
+ACCEPTED_AFTER_REFUSALS_DEFAULT_SQL = f"""
+WITH {AUDIT_CTE},
+counted AS (
+    SELECT *, count(*) FILTER (WHERE outcome = 'OK') OVER (
+               PARTITION BY user_name ORDER BY received_at, attempt_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+    FROM audit WHERE user_name IS NOT NULL AND (outcome = 'OK' OR outcome IN {_REFUSED})
+)
+SELECT max(attempt_id) FILTER (WHERE outcome = 'OK') AS attempt_id, user_name,
+       max(received_at) FILTER (WHERE outcome = 'OK') AS received_at,
+       count(*) FILTER (WHERE outcome <> 'OK') AS refusals,
+       min(received_at) FILTER (WHERE outcome <> 'OK') AS first_refused_at
+FROM counted GROUP BY user_name, run
+HAVING count(*) FILTER (WHERE outcome = 'OK') = 1 AND count(*) FILTER (WHERE outcome <> 'OK') >= 3
+"""

@@ -87,3 +87,19 @@ SELECT r.f_w_code, r.return_id, r.reported_at, r.beds_text_int AS reported_beds,
 FROM ranked r LEFT JOIN beds b ON b.f_w_code = r.f_w_code
 WHERE r.rn = 1 AND (r.beds_text_int IS NULL OR r.beds_text_int <> COALESCE(b.working_beds, 0))
 """
+
+BED_RETURN_HISTORY_SQL = f"""
+WITH {CLEAN_CTE},
+counted AS (
+    SELECT f_w_code, reported_at, beds_text_int AS beds FROM cleaned WHERE f_w_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY f_w_code, reported_at ORDER BY return_id DESC) = 1
+),
+changes AS (
+    SELECT * FROM counted
+    WINDOW ward AS (PARTITION BY f_w_code ORDER BY reported_at)
+    QUALIFY row_number() OVER ward = 1 OR lag(beds) OVER ward IS DISTINCT FROM beds
+)
+SELECT f_w_code, reported_at AS valid_from,
+       lead(reported_at) OVER (PARTITION BY f_w_code ORDER BY reported_at) AS valid_to, beds
+FROM changes
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import diagnostics as diag
+from wardwatch.operators import links
 from wardwatch.plans.common import tables_of
+from wardwatch.session import work_folder
 
 
 def vanished_buildings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,3 +40,11 @@ def stale_open_stays(spark: SparkSession, source_dir: str, min_days: int = 30) -
 
 def bed_return_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
     return diag.bed_return_discrepancies(tables_of(spark, source_dir))
+
+
+def source_link_audit(
+    spark: SparkSession, source_dir: str, quarantine: str | None = None
+) -> DataFrame:
+    """Count and set aside the rows of each link between the tables that point nowhere."""
+    quarantine = quarantine or work_folder(spark, "dangling-links")
+    return links.source_link_audit(tables_of(spark, source_dir), quarantine)

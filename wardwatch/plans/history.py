@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import history as hist
-from wardwatch.operators import visits
+from wardwatch.operators import past, tracing, visits
 from wardwatch.operators.sponsors import sponsor_chain_roots as walk_chains
-from wardwatch.plans.common import tables_of
+from wardwatch.plans.common import tables_of, write_table
 
 
 def discharges_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,3 +46,23 @@ def readmissions_by_month(spark: SparkSession, source_dir: str, days: int = 30)
 
 def ward_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     return visits.ward_transfers(tables_of(spark, source_dir))
+
+
+def monthly_peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return past.monthly_peak_occupancy(tables_of(spark, source_dir))
+
+
+def stay_timeline(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write the repaired stays as a table and return it read back."""
+    return write_table(tracing.stay_timeline(tables_of(spark, source_dir)), path, "stay-timeline")
+
+
+def infection_tracing(
+    spark: SparkSession,
+    source_dir: str,
+    source: int | None = None,
+    until: dt.datetime | None = None,
+) -> DataFrame:
+    """Who was exposed by patient ``source``, from the repaired stays."""
+    timeline = stay_timeline(spark, source_dir)
+    return tracing.infection_tracing(timeline, tables_of(spark, source_dir).room, source, until)

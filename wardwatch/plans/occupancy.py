@@ -59,3 +59,7 @@ def occupancy_long_form(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def census_by_ward_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return occ.census_by_ward_name(tables_of(spark, source_dir))
+
+
+def occupancy_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return occ.occupancy_cube(tables_of(spark, source_dir))

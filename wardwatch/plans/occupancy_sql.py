@@ -356,3 +356,14 @@ SELECT w.f_w_code, w.building_num,
 FROM census c JOIN ward w ON w.f_w_code = c.f_w_code
 GROUP BY w.f_w_code, w.building_num, w.ward_name
 """
+
+OCCUPANCY_CUBE_SQL = f"""
+WITH {CLASSIFIED_CTE}
+SELECT concat_ws(',', CASE WHEN grouping(building_num) = 0 THEN 'building_num' END,
+                      CASE WHEN grouping(category) = 0 THEN 'category' END,
+                      CASE WHEN grouping(room_type) = 0 THEN 'room_type' END) AS level,
+       building_num, category, room_type,
+       count(*) AS occupants, count(*) FILTER (WHERE has_companion) AS companions,
+       count(DISTINCT patient_num) AS patients
+FROM classified GROUP BY CUBE (building_num, category, room_type)
+"""

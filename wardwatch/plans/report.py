@@ -10,6 +10,7 @@ from wardwatch.operators import report as rep
 from wardwatch.operators import shape
 from wardwatch.operators.export import export_report, normalise_format, read_export
 from wardwatch.operators.occupancy import building_summary
+from wardwatch.operators.past import tables_as_of
 from wardwatch.plans.common import tables_of
 from wardwatch.session import work_folder
 
@@ -21,6 +22,13 @@ def occupancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.occupancy_report(tables_of(spark, source_dir))
 
 
+def occupancy_report_as_of(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """The report as it would have been at ``as_of``, with today's rooms and beds."""
+    return rep.occupancy_report(tables_as_of(tables_of(spark, source_dir), as_of))
+
+
 def report_total_row(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.report_total_row(tables_of(spark, source_dir))
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardwatch.schemas import TABLE_SCHEMAS
 from wardwatch.sources.tables import table_path
+from wardwatch.sources.versions import complete_versions
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -49,28 +50,8 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _complete_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    """The completely written folder of each micro-batch below ``path``.
-
-    A batch that was interrupted leaves a folder without success marker, and a replay
-    writes a folder of its own, so nothing is ever overwritten or deleted.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    folders = {}
-    for status in fs.listStatus(root):
-        folder = status.getPath()
-        number = folder.getName().split("-")[0]
-        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            folders.setdefault(int(number), folder.toString())
-    return folders
-
-
 def _write_once(df: DataFrame, path: str, batch_id: int) -> None:
-    if batch_id not in _complete_folders(df.sparkSession, path):
+    if batch_id not in complete_versions(df.sparkSession, path):
         df.write.parquet(f"{path}/{batch_id}-{uuid.uuid4().hex[:12]}")
 
 
@@ -91,7 +72,7 @@ def write_batches(path: str, change: Callable[[DataFrame], DataFrame]):
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of all batches so far; a replayed batch counts once."""
-    folders = _complete_folders(spark, path)
+    folders = complete_versions(spark, path)
     return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
 
 
@@ -120,7 +101,7 @@ def read_table_before(
     spark: SparkSession, path: str, schema: T.StructType, batch_id: float = float("inf")
 ) -> DataFrame:
     """The keyed table as it was before ``batch_id``; by default the current one."""
-    earlier = {n: f for n, f in _complete_folders(spark, path).items() if n < batch_id}
+    earlier = {n: f for n, f in complete_versions(spark, path).items() if n < batch_id}
     if not earlier:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(earlier[max(earlier)])
