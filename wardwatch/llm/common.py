@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -70,6 +71,30 @@ def text_slices(
                 start, held = i + 1, 0
 
 
+def word_characters(digits: bool) -> bytes:
+    """A translation table that lower-cases A-Z and blanks all ASCII but letters (and digits).
+
+    Bytes from 128 on, which write all other characters, stay as they are.
+    """
+    kept = {c: c for c in range(128, 256)} | {c: c for c in b"abcdefghijklmnopqrstuvwxyz"}
+    kept |= {c: c + 32 for c in b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    if digits:
+        kept |= {c: c for c in b"0123456789"}
+    return bytes(kept.get(c, 32) for c in range(256))
+
+
+def counted_words(text: bytes, characters: bytes) -> Counter[bytes]:
+    """How often each word of ``text`` occurs; a long text is split up piece by piece."""
+    blanked, counts, start = text.translate(characters), Counter(), 0
+    while start < len(blanked):
+        end = blanked.find(b" ", start + SLICE_BYTES)
+        end = len(blanked) if end < 0 else end
+        counts.update(blanked[start:end].split(b" "))
+        start = end
+    counts.pop(b"", None)
+    return counts
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, equal on every machine."""
     if not words:

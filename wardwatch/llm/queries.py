@@ -11,8 +11,11 @@ from wardwatch.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    phrase_fingerprints,
+    ranked_search,
     repeated_passages,
     sharding,
+    source_divergence,
     token_counts,
     toxicity,
     vector_duplicates,
@@ -115,3 +118,20 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.ranked_search(
+        read_corpus(spark, source_dir, "documents"), read_corpus(spark, source_dir, "benchmark")
+    )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrase fingerprint of every document and how it reacts to an edited ending."""
+    return phrase_fingerprints.phrase_fingerprints(read_corpus(spark, source_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's word use is from the others', and its marking terms."""
+    return source_divergence.source_divergence(read_corpus(spark, source_dir, "documents"))
