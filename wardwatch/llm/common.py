@@ -83,15 +83,21 @@ def word_characters(digits: bool) -> bytes:
     return bytes(kept.get(c, 32) for c in range(256))
 
 
-def counted_words(text: bytes, characters: bytes) -> Counter[bytes]:
-    """How often each word of ``text`` occurs; a long text is split up piece by piece."""
-    blanked, counts, start = text.translate(characters), Counter(), 0
+def split_words(text: bytes, characters: bytes) -> Iterator[list[bytes]]:
+    """The words of ``text``; those of a long text come in several lists."""
+    blanked, start = text.translate(characters), 0
     while start < len(blanked):
         end = blanked.find(b" ", start + SLICE_BYTES)
         end = len(blanked) if end < 0 else end
-        counts.update(blanked[start:end].split(b" "))
+        yield blanked[start:end].split()
         start = end
-    counts.pop(b"", None)
+
+
+def counted_words(text: bytes, characters: bytes) -> Counter[bytes]:
+    """How often each word of ``text`` occurs."""
+    counts: Counter[bytes] = Counter()
+    for words in split_words(text, characters):
+        counts.update(words)
     return counts
 
 

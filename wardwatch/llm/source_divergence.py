@@ -18,15 +18,16 @@ Null texts, languages and sources count as empty ones. All arithmetic is exact.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.llm.common import counted_words, stored, text_slices, word_characters
+from wardwatch.llm.common import split_words, stored, text_slices, word_characters
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -39,7 +40,7 @@ _HELD_TERMS = 300_000
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents per language, source and term of the rows seen so far."""
-    occurrences, documents = defaultdict(lambda: defaultdict(int)), defaultdict(lambda: defaultdict(int))
+    occurrences, documents = defaultdict(Counter), defaultdict(Counter)
     held = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([source] * len(counts), pa.string()),
                     terms,
                     pa.array(list(counts.values()), pa.int64()),
-                    pa.array(list(documents[lang, source].values()), pa.int64()),
+                    pa.array([documents[lang, source][term] for term in counts], pa.int64()),
                 ],
                 ["lang", "source", "term", "n", "documents"],
             )
@@ -63,9 +64,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, text in zip(groups, texts):
             n, seen = occurrences[group], documents[group]
             before = len(n)
-            for term, count in counted_words(text, _LETTERS).items():
-                n[term] += count
-                seen[term] += 1
+            distinct: set[bytes] = set()
+            for words in split_words(text, _LETTERS):
+                n.update(words)
+                distinct.update(words)
+            seen.update(distinct)
             held += len(n) - before
         if held >= _HELD_TERMS:
             yield from flush()
@@ -79,7 +82,8 @@ def term_counts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
         F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), "text"
     ).mapInArrow(_count_terms, "lang string, source string, term string, n long, documents long")
     return (
-        counted.groupBy("lang", "source", "term")
+        counted.repartition("lang", "term")  # serves both steps
+        .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
         .groupBy("lang", "term")
         .agg(
@@ -132,10 +136,28 @@ def _pair_sums(counts: np.ndarray, terms: np.ndarray, totals: np.ndarray) -> np.
     return sums
 
 
-def _share(count: Column, total: Column) -> Column:
-    """The same share as ``_shares``, in SQL."""
-    exact = (count + 1).cast("decimal(20,0)") * F.lit(SHARE).cast("decimal(10,0)")
-    return F.call_function("div", exact, total.cast("decimal(20,0)")) + 1
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for lang in pc.unique(batch["lang"]).to_pylist():
+        yield lang, batch.filter(pc.equal(batch["lang"], lang))
+
+
+def _entries(counts: pa.ListArray, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the source's place in ``names`` and the count of every entry of the lists."""
+    rows = np.repeat(np.arange(len(counts)), counts.value_lengths().to_numpy())
+    flat = counts.flatten()
+    places = pc.index_in(flat.field("source"), pa.array(names, pa.string()))
+    return rows, places.to_numpy(), flat.field("n").to_numpy()
+
+
+_RESULT = "lang string, source string, item string, value long"
+
+
+def _result(lang: str, sources: list[str], items: list[str], values: np.ndarray) -> pa.RecordBatch:
+    columns = [[lang] * len(items), sources, items]
+    return pa.record_batch(
+        [*[pa.array(c, pa.string()) for c in columns], pa.array(values, pa.int64())],
+        ["lang", "source", "item", "value"],
+    )
 
 
 def source_divergence(
@@ -153,6 +175,8 @@ def source_divergence(
     kept = stored(term_counts(documents, min_documents), "term-counts")
     per_source = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n"))
     vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    in_lang = F.aggregate("counts", F.lit(0).cast("long"), lambda total, entry: total + entry["n"])
+    per_lang = kept.groupBy("lang").agg((F.sum(in_lang) + F.count("*")).alias("total"))
     groups = (
         documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
         .distinct()
@@ -164,37 +188,41 @@ def source_divergence(
     sources: dict[str, dict[str, int]] = defaultdict(dict)
     for row in groups.orderBy("lang", "source").collect():
         sources[row.lang][row.source] = row.total
+    # Each source's total counts the language's terms once, and so does the language's.
+    lang_totals = {row.lang: row.total for row in per_lang.collect()}
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), dtype=object)
-            terms = batch.column(2).to_numpy()
-            kinds = batch.column(1).to_pylist()
-            for lang in set(langs):
-                rows = np.flatnonzero(langs == lang)
-                column = {source: i for i, source in enumerate(sources[lang])}
-                counts = np.zeros((len(rows), len(column)), np.int64)
-                for i, row in enumerate(rows):
-                    for entry in kinds[row]:
-                        counts[i, column[entry["source"]]] = entry["n"]
-                sums = _pair_sums(counts, terms[rows], np.array(list(sources[lang].values())))
-                a, b = np.nonzero(sums)
-                names = list(column)
-                yield pa.record_batch(
-                    [
-                        pa.array([lang] * len(a), pa.string()),
-                        pa.array([names[i] for i in a], pa.string()),
-                        pa.array([names[i] for i in b], pa.string()),
-                        pa.array(sums[a, b]),
-                    ],
-                    ["lang", "source", "item", "value"],
-                )
+        for lang, batch in (found for batch in batches for found in _by_language(batch)):
+            names, totals = list(sources[lang]), np.array(list(sources[lang].values()))
+            counts = np.zeros((len(batch), len(names)), np.int64)
+            rows, places, n = _entries(batch["counts"], names)
+            counts[rows, places] = n
+            sums = _pair_sums(counts, batch["terms"].to_numpy(), totals)
+            a, b = np.nonzero(sums)
+            yield _result(lang, [names[i] for i in a], [names[i] for i in b], sums[a, b])
+
+    def marking_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The terms of a block that a source uses above average, if they can be among its top."""
+        for lang, batch in (found for batch in batches for found in _by_language(batch)):
+            names, totals = list(sources[lang]), np.array(list(sources[lang].values()))
+            rows, places, n = _entries(batch["counts"], names)
+            q = _shares(np.bincount(rows, n, len(batch)).astype(np.int64), lang_totals[lang])[rows]
+            for place, total in enumerate(totals):
+                mine = np.flatnonzero(places == place)
+                p, average = _shares(n[mine], max(int(total), 1)), q[mine]
+                above = p > average
+                mine, values = mine[above], ((p - average) ** 2 // average)[above]
+                if len(values) > top_terms:
+                    enough = values >= np.partition(values, -top_terms)[-top_terms]
+                    mine, values = mine[enough], values[enough]
+                terms = batch["term"].take(pa.array(rows[mine])).to_pylist()
+                yield _result(lang, [names[place]] * len(terms), terms, values)
 
     kinds = kept.groupBy("lang", "counts").agg(F.count("*").alias("terms"))
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.select("lang", "source").join(others, "lang").where("source <> item")
     sums = (
-        kinds.mapInArrow(block_sums, "lang string, source string, item string, value long")
+        kinds.mapInArrow(block_sums, _RESULT)
         .groupBy("lang", "source", "item")
         .agg(F.sum("value").alias("value"))
     )
@@ -202,18 +230,8 @@ def source_divergence(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")
     )
 
-    averages = groups.join(vocabulary, "lang").groupBy("lang").agg(
-        (F.sum(F.col("total") - F.col("terms")) + F.first("terms")).alias("lang_total")
-    )
-    in_lang = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"])
-    p, q = _share(F.col("n"), F.col("total")), _share(F.col("lang_n"), F.col("lang_total"))
-    marking = (
-        kept.select("lang", "term", in_lang.alias("lang_n"), F.inline("counts"))
-        .join(groups, ["lang", "source"])
-        .join(averages, "lang")
-        .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), p.alias("p"), q.alias("q"))
-        .where("p > q")
-        .select("lang", "source", "part", "item", F.expr("(p - q) * (p - q) div q").alias("value"))
+    marking = kept.mapInArrow(marking_terms, _RESULT).select(
+        "lang", "source", F.lit("term").alias("part"), "item", "value"
     )
 
     def ranked(rows: DataFrame) -> DataFrame:
