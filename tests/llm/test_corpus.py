@@ -12,7 +12,7 @@ from wardwatch.llm.main_text import extract, main_text
 from wardwatch.llm.mixing import mix_deviations, mixed_sample, mixing_weights
 from wardwatch.llm.sharding import longest_first, shard_slots, with_shards
 from wardwatch.llm.token_counts import UnigramVocabulary
-from wardwatch.llm.toxicity import fit_toxicity, is_held_out, toxicity_scores, without_toxic
+from wardwatch.llm.toxicity import fit_field, fit_toxicity, is_held_out, toxicity_scores, without_toxic
 from wardwatch.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -61,6 +61,20 @@ def test_documents_without_an_id_are_rejected_too(spark):
         assert left == {"abc bcd cde", None}
 
 
+def test_a_score_does_not_depend_on_the_texts_around_it():
+    # Made-up texts; "vile" and "awful" stand for toxic words.
+    rng = random.Random(3)
+    plain = [f"word{i}" for i in range(200)]
+    texts = [" ".join(rng.choices(plain + ["vile", "awful"] * 20 * (i % 2), k=rng.randrange(5, 700))) for i in range(200)]
+    model = fit_field([t.encode() for t in texts], [i % 2 == 1 for i in range(200)], 0.5)
+    words = [t.encode().split() for t in texts] + [[]]
+    together = model.score(model.tag(words))
+    alone = [model.score(model.tag([w]))[0] for w in words]
+    backwards = model.score(model.tag(words[::-1]))[::-1]
+    assert np.allclose(together, alone, atol=1e-12) and np.allclose(together, backwards, atol=1e-12)
+    assert all((s >= 0.3) == (i % 2 == 1) for i, s in enumerate(together[:-1]))
+
+
 def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

@@ -7,12 +7,15 @@ probability of being toxic; their sum and maximum are calibrated to a document s
 words above one half are the offending spans. The first letters of a word count beside the word
 itself, so that inflected forms of a marked stem are found too.
 
-The model is fitted on at most ``SAMPLE_PER_CLASS`` labelled documents of each class, chosen
-by a hash of their id. Every document is scored over its whole text.
+The model is fitted in one task, on at most ``SAMPLE_PER_CLASS`` labelled documents of each
+class, chosen by a hash of their id; those of more than ``SAMPLE_BYTES`` are left out. Besides
+the marking words it weighs the ``VOCABULARY`` most common ones of the sample. Every document is scored over its
+whole text and by itself, so its score does not depend on the rows around it.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -24,12 +27,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.common import quoted, row_key, text_slices
+from wardwatch.llm.common import quoted, text_slices
 from wardwatch.llm.decontamination import plain_words
 
 SAMPLE_PER_CLASS = 1_200
-# The chain is cut into stretches of this many words, which are tagged side by side.
-STRETCH_WORDS = 256
+SAMPLE_BYTES = 32_000
+VOCABULARY = 20_000
+# Each text is cut into chains of this many words. Chains of about equal length are tagged side
+# by side, filled up to the next of these lengths.
+CHAIN_WORDS = 256
+CHAIN_LENGTHS = (8, 32, 96, CHAIN_WORDS)
+# The log-odds of an empty place: never toxic.
+NO_WORD = -50.0
 # A word may mark toxicity if it is this many times as frequent in toxic documents.
 LEAST_LIFT = 20.0
 LEAST_DOCUMENTS = 3
@@ -107,12 +116,27 @@ def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nda
     return 1 / (1 + np.exp(-np.clip(ahead + back, -500, 500))), ahead, back
 
 
-def _stretches(values: np.ndarray, fill: float) -> np.ndarray:
-    """One long array as columns of ``STRETCH_WORDS`` rows, the last one filled up."""
-    count = -(-len(values) // STRETCH_WORDS)
-    padded = np.full(count * STRETCH_WORDS, fill, dtype=values.dtype)
-    padded[: len(values)] = values
-    return np.ascontiguousarray(padded.reshape(count, STRETCH_WORDS).T)
+def _chains(sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """How the words of texts with these ``sizes``, put in a row, are dealt into chains.
+
+    For each chain length a table with one chain per column: the places of the words, and
+    whether there is one. The last row is empty, so that every chain ends alike.
+    """
+    starts, lengths, at = [], [], 0
+    for size in sizes:
+        for begin in range(0, size, CHAIN_WORDS):
+            starts.append(at + begin)
+            lengths.append(min(CHAIN_WORDS, size - begin))
+        at += size
+    starts, lengths, tables, shorter = np.array(starts, np.int64), np.array(lengths, np.int64), [], 0
+    for height in CHAIN_LENGTHS:
+        chosen = (lengths > shorter) & (lengths <= height)
+        shorter = height
+        if chosen.any():
+            rows = np.arange(height + 1)[:, None]
+            filled = rows < lengths[chosen]
+            tables.append((np.where(filled, starts[chosen] + rows, 0), filled))
+    return tables
 
 
 @dataclass
@@ -125,11 +149,11 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Numbers of each word and its stem, with an empty word after each text."""
+        """Numbers of each word and its stem, the texts one after the other."""
         get = self.vocabulary.get
-        words = [w for t in texts for w in (*t, b"")]
+        words = [w for t in texts for w in t]
         return np.array(
-            [[get(w, 0) for w in words], [get(w[:STEM_BYTES] + b"*", 0) for w in words]], np.int64
+            [[get(w, 0) for w in words], [get(w[:STEM_BYTES] + b"*", 0) for w in words]], np.int32
         )
 
     def word_scores(self, numbers: np.ndarray) -> np.ndarray:
@@ -137,14 +161,14 @@ class ToxicityModel:
 
     def tag(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """The probability of each word to be toxic."""
-        if not texts:
-            return []
-        scores = self.word_scores(self.numbers(texts))
-        found, _, _ = marginals(_stretches(scores, -50.0), self.moves)
-        flat = found.T.ravel()
         sizes = [len(t) for t in texts]
-        ends = np.cumsum(np.array(sizes) + 1)
-        return [flat[e - n - 1 : e - 1] for n, e in zip(sizes, ends)]
+        flat = np.zeros(sum(sizes))
+        if len(flat):
+            scores = self.word_scores(self.numbers(texts))
+            for places, filled in _chains(sizes):
+                found, _, _ = marginals(np.where(filled, scores[places], NO_WORD), self.moves)
+                flat[places[filled]] = found[filled]
+        return np.split(flat, np.cumsum(sizes)[:-1]) if texts else []
 
     def score(self, tagged: list[np.ndarray]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(_features(tagged) @ self.calibration, -500, 500)))
@@ -177,19 +201,17 @@ def fit_field(texts: list[bytes], toxic: list[bool], toxic_share: float) -> Toxi
     if not marks or all(toxic):
         return ToxicityModel({}, np.array([-10.0]), np.zeros((2, 2)), constant)
     counts = Counter(w for s in sets for w in s)
-    common = [w for w, n in counts.most_common(20_000) if n >= 10 and w not in marks]
+    common = [w for w, n in counts.most_common(VOCABULARY) if n >= 10 and w not in marks]
     vocabulary = {w: i + 1 for i, w in enumerate([*sorted(marks), *common])}
     labels = np.concatenate(
         [
-            np.array(
-                [*(y and (w in marks or stems[w] in marks) for w in t), False], dtype=np.int8
-            )
+            np.array([y and (w in marks or stems[w] in marks) for w in t], dtype=np.int8)
             for t, y in zip(words, toxic)
         ]
     )
     del sets, counts, pool, stems
     model = ToxicityModel(vocabulary, np.zeros(len(vocabulary) + 1), np.zeros((2, 2)), constant)
-    _train(model, model.numbers(words), labels)
+    _train(model, model.numbers(words), labels, _chains([len(t) for t in words]))
 
     features, target = _features(model.tag(words)), np.array(toxic, dtype=float)
     share = target.mean()
@@ -198,29 +220,28 @@ def fit_field(texts: list[bytes], toxic: list[bool], toxic_share: float) -> Toxi
     return model
 
 
-def _train(model: ToxicityModel, numbers: np.ndarray, labels: np.ndarray) -> None:
+def _train(
+    model: ToxicityModel,
+    numbers: np.ndarray,
+    labels: np.ndarray,
+    chains: list[tuple[np.ndarray, np.ndarray]],
+) -> None:
     """Raise the likelihood of the labelled words with adaptive gradient steps."""
-    states = _stretches(labels, 0)
     width = len(model.weights)
     pairs = np.zeros((2, 2))
-    np.add.at(pairs, (states[:-1].ravel(), states[1:].ravel()), 1)
+    for places, filled in chains:
+        states = np.where(filled, labels[places], 0)
+        np.add.at(pairs, (states[:-1].ravel(), states[1:].ravel()), 1)
     seen = [np.zeros_like(model.weights) + 1e-8, np.zeros((2, 2)) + 1e-8]
     for _ in range(STEPS):
-        scores = _stretches(model.word_scores(numbers), -50.0)
-        found, ahead, back = marginals(scores, model.moves)
-        miss = labels - found.T.ravel()[: len(labels)]
+        scores = model.word_scores(numbers)
+        miss, moved = labels.astype(float), np.zeros((2, 2))
+        for places, filled in chains:
+            table = np.where(filled, scores[places], NO_WORD)
+            found, ahead, back = marginals(table, model.moves)
+            miss[places[filled]] -= found[filled]
+            moved += _expected_moves(ahead[:-1], table[1:] + back[1:], model.moves)
         slope = sum(np.bincount(i, miss, width) for i in numbers) - RIDGE * model.weights
-        following = scores[1:] + back[1:]
-        moved = np.zeros((2, 2))
-        for here, onward in zip(ahead[:-1], following):
-            logs = np.array(
-                [
-                    [np.full_like(here, model.moves[0, 0]), model.moves[0, 1] + onward],
-                    [here + model.moves[1, 0], here + model.moves[1, 1] + onward],
-                ]
-            )
-            joint = np.exp(logs - logs.max(axis=(0, 1)))
-            moved += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
         move_slope = pairs - moved - RIDGE * model.moves
         for values, change, total in (
             (model.weights, slope, seen[0]),
@@ -230,6 +251,21 @@ def _train(model: ToxicityModel, numbers: np.ndarray, labels: np.ndarray) -> Non
             values += STEP_SIZE * change / np.sqrt(total)
 
 
+def _expected_moves(ahead: np.ndarray, following: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How often each move between states is expected over all chains."""
+    moved = np.zeros((2, 2))
+    for here, onward in zip(ahead, following):
+        logs = np.array(
+            [
+                [np.full_like(here, moves[0, 0]), moves[0, 1] + onward],
+                [here + moves[1, 0], here + moves[1, 1] + onward],
+            ]
+        )
+        joint = np.exp(logs - logs.max(axis=(0, 1)))
+        moved += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+    return moved
+
+
 def _logistic(features: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Weighted logistic regression with a small ridge, by Newton's method."""
     ridge = np.diag([1e-3, 1.0, 1.0]) * 0.5
@@ -264,27 +300,29 @@ def fit_toxicity(
     )
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     total = sum(counts.values())
+    share = counts.get(1, 0) / total if total else 0.0
+    texts = documents.select(quoted(id_column).alias("id"), quoted(text_column).alias("text"))
+    short = texts.filter(F.octet_length("text") <= SAMPLE_BYTES)
     chosen = [
         known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(per_class)
         for toxic in (0, 1)
     ]
-    rows = (
-        documents.select(quoted(id_column).alias("id"), quoted(text_column).alias("text"))
-        .join(F.broadcast(chosen[0].union(chosen[1])), "id")
-        .filter("text is not null")
-        .orderBy("id", "text")
-        .select(F.encode("text", "UTF-8").alias("text"), "toxic")
-        .toLocalIterator()
-    )
-    texts, toxic = [], []
-    for row in rows:
-        texts.append(bytes(row["text"]))
-        toxic.append(row["toxic"] == 1)
-    return fit_field(
-        texts,
-        toxic,
-        counts.get(1, 0) / total if total else 0.0,
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.binary()), ("toxic", pa.int32())]))
+        toxic = [y == 1 for y in table["toxic"].to_pylist()]
+        model = pickle.dumps(fit_field(table["text"].to_pylist(), toxic, share))
+        yield pa.record_batch([pa.array([model], pa.binary())], ["model"])
+
+    sample = (
+        short.join(F.broadcast(chosen[0].union(chosen[1])), "id")
+        .select("id", F.encode("text", "UTF-8").alias("text"), "toxic")
+        .repartition(1)
+        .sortWithinPartitions("id", "text")
+        .select("text", "toxic")
     )
+    fitted = sample.mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_field([], [], share)
 
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -339,9 +377,23 @@ def toxicity_scores(
     ).withColumnRenamed("id", id_column)
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with a score below ``REJECTED_FROM``, in their own columns."""
-    keyed = documents.withColumn("__key", row_key("doc_id", "text"))
-    scores = toxicity_scores(keyed, fit_toxicity(documents, labels), "__key")
-    bad = scores.filter(F.col("score") >= REJECTED_FROM).select("__key")
-    return keyed.join(bad, "__key", "left_anti").select(*map(quoted, documents.columns))
+def without_toxic(
+    documents: DataFrame, labels: DataFrame, text_column: str = "text"
+) -> DataFrame:
+    """The documents with a score below ``REJECTED_FROM``, in their own columns.
+
+    Each row is judged where it lies, so rows without an id and repeated ids are no exception.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(
+        fit_toxicity(documents, labels, text_column=text_column)
+    )
+    place = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            texts = pa.record_batch([batch.column(place)], ["text"])
+            scores = [model.score(model.tag([plain_words(t) for t in some])) for _, some in text_slices([texts])]
+            yield batch.filter(pa.array(np.concatenate([*scores, []]) < REJECTED_FROM))
+
+    return documents.mapInArrow(keep, documents.schema)
