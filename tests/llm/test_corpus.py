@@ -119,6 +119,32 @@ PAGE = """<!doctype html><html><head><title>t</title><script>var a = "<p>no</p>"
 <footer>End</footer><!-- gone --><p"""
 
 
+@pytest.mark.parametrize(
+    "begin, end",
+    [
+        ('<div class="site has-sidebar">', "</div>"),
+        ('<div id="content-with-comments">', "</div>"),
+        ('<article class="post legal">', "</article>"),
+        ('<main class="layout share-enabled">', "</main>"),
+        ('<section title="the hidden valley">', "</section>"),
+        ('<div class="elementor-widget"><main>', "</main></div>"),
+        ('<div class="widget"><div class="text" data-x="hidden">', "</div></div>"),
+    ],
+)
+def test_wrappers_keep_their_article(begin, end):
+    article = "<h1>Title</h1><p>" + "The article goes on. " * 30 + "</p>"
+    beside = (
+        '<div class="site-banner"><h1>Logo</h1></div><div class="cookie-notice">Accept?</div>'
+        '<aside>Aside</aside><div class="widget-area">Links</div><div hidden>Unseen</div>'
+        '<div style="display: none">Unseen</div><div class="ad slot">Buy</div>'
+    )
+    comments = '<div id="comments"><article class="comment"><p>' + "I disagree. " * 200 + "</p></article></div>"
+    want = " ".join(["Title", *["The article goes on."] * 30])
+    assert extract(f"<body>{begin}{article}{end}", None) == want
+    assert extract(f"<body>{begin}{article}{comments}{end}{beside}", None) == want
+    assert extract(f"<body>{beside}{begin}{beside}{article}{end}{comments}", None) == want
+
+
 def test_main_text_of_pages(spark):
     want = "Head & line First bold text here Second para"
     assert extract(PAGE, None) == want

@@ -28,8 +28,8 @@ _MARKUP = re.compile(
     r"|</?[a-z][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -40,19 +40,27 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 ARTICLES = frozenset(("main", "article"))
 # Elements whose text is never part of an article.
 ASIDE = frozenset("nav aside footer form menu head dialog".split())
-# The same by the words of a class, id or role.
+# Reader comments, by the words of a class, id or role.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+# Words that name other things beside the article. Themes also use them for wrappers around it.
 ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies disqus footer legal masthead menu modal nav navbar navigation newsletter"
-    " notice notices pagination popup promo promoted promotion related replies reply respond share"
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs"
+    " consent cookie cookies footer legal masthead menu modal nav navbar navigation newsletter"
+    " notice notices pagination popup promo promoted promotion related share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# A name with one of these tells what the page has elsewhere, as in "has-sidebar".
+SETTING_WORDS = frozenset("has have with without no not enabled disabled open closed on off".split())
 # An opening tag ends an open element of the same group.
 CLOSES = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 CLOSES |= {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 # How much of a container's text counts for the container around it.
 PASSED_UP = 0.9
+# A page votes for this many of its containers; the winner of a host is among the best of most.
 PROPOSALS = 3
+# A part that is named like an aside is the article after all if the text outside it is no more
+# than this share of its own.
+LEFT_OUTSIDE = 0.1
 
 
 @dataclass
@@ -70,32 +78,76 @@ def _general(tag: str, names: str) -> str:
     return ".".join([tag, *words])
 
 
+@dataclass
+class Doubt:
+    """A part of the page that is named like something beside the article."""
+
+    around: int
+    size: int = 0
+    article: bool = False
+
+
+def _named_words(attributes: list[tuple[str, ...]]) -> set[str]:
+    """The words in the names of an element, without those that only tell a setting."""
+    words: set[str] = set()
+    for kind, *values in attributes:
+        if kind.lower() in ("class", "id", "role"):
+            for name in "".join(values).lower().split():
+                parts = set(re.split(r"[^a-z]+", name))
+                if not parts & SETTING_WORDS:
+                    words |= parts
+    return words
+
+
+def _is_hidden(attributes: list[tuple[str, ...]]) -> bool:
+    for kind, *values in attributes:
+        kind, value = kind.lower(), "".join(values)
+        if kind == "hidden" or (kind == "aria-hidden" and value.lower() == "true"):
+            return True
+        if kind == "style" and _UNSEEN.search(value):
+            return True
+    return False
+
+
+def _dropped(doubts: list[Doubt], total: int) -> list[bool]:
+    """Which doubtful parts are left out, each with all that is in it."""
+    for doubt in doubts[:0:-1]:
+        doubts[doubt.around].size += doubt.size
+        doubts[doubt.around].article |= doubt.article
+    dropped = [False]
+    for doubt in doubts[1:]:
+        wrapper = doubt.article or total - doubt.size <= LEFT_OUTSIDE * doubt.size
+        dropped.append(dropped[doubt.around] or not wrapper)
+    return dropped
+
+
 def containers(page: str) -> tuple[list[Container], list[tuple[int, str]]]:
     """The containers of a page, and its text pieces in order with the container of each.
 
     Pieces keep character references. Block tags and line breaks become spaces, inline tags
     nothing. Text outside articles (menus, footers, adverts, comments and so on) is left out.
+    A part that is only named like such a thing stays if it holds the page's main element or
+    nearly all text.
     """
     found = [Container("", -1, False)]
-    pieces: list[tuple[int, str]] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    doubts = [Doubt(0)]
+    read: list[tuple[int, str, int, bool]] = []
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
     at = 0
 
     def text(piece: str) -> None:
-        _, place, aside, link = stack[-1]
+        _, place, aside, link, doubt = stack[-1]
         if piece and not aside:
-            pieces.append((place, piece))
+            read.append((place, piece, doubt, link))
             if not piece.isspace():
-                found[place].weight += -len(piece) if link else len(piece)
+                doubts[doubt].size += len(piece)
 
     for match in _MARKUP.finditer(page):
         text(page[at : match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
         if not tag or tag not in INLINE:
-            if tag:
-                text(" ")
-            elif match["raw"]:
+            if tag or match["raw"]:
                 text(" ")
         if not tag:
             continue
@@ -115,28 +167,34 @@ def containers(page: str) -> tuple[list[Container], list[tuple[int, str]]]:
                 break
             if stack[depth][0] in CONTAINERS or stack[depth][0] in ("ul", "ol", "table", "dl"):
                 break
-        attributes = match["attributes"] or ""
-        classes, words = "", set()
-        if attributes:
-            for kind, *values in _NAMES.findall(attributes):
-                value = "".join(values)
-                words.update(re.split(r"[^a-z]+", value.lower()))
-                classes += f" {value}" if kind.lower() == "class" else ""
-        _, place, aside, link = stack[-1]
+        attributes = _ATTRIBUTE.findall(match["attributes"]) if match["attributes"] else []
+        _, place, aside, link, doubt = stack[-1]
         inside = found[place].article
-        aside = (
-            aside
-            or tag in ASIDE
-            or (tag == "header" and not inside)
-            or (tag not in ("html", "body") and bool(words & ASIDE_WORDS))
-            or bool(attributes and _HIDDEN.search(attributes))
-        )
+        if tag == "main" and not aside:
+            doubts[doubt].article = True
+        aside = aside or tag in ASIDE or (tag == "header" and not inside) or _is_hidden(attributes)
+        # The page's own article is never beside itself; one within it can be a comment.
+        if attributes and not aside and tag not in ("html", "body", "main") and (inside or tag != "article"):
+            words = _named_words(attributes)
+            aside = bool(words & COMMENT_WORDS)
+            if words & ASIDE_WORDS:
+                doubts.append(Doubt(doubt))
+                doubt = len(doubts) - 1
         if tag in CONTAINERS and not aside:
+            classes = " ".join("".join(v) for kind, *v in attributes if kind.lower() == "class")
             path = f"{found[place].path}/{_general(tag, classes)}"
             found.append(Container(path, place, inside or tag in ARTICLES))
             place = len(found) - 1
-        stack.append((tag, place, aside, link or tag == "a"))
+        stack.append((tag, place, aside, link or tag == "a", doubt))
     text(page[at:])
+
+    total = sum(doubt.size for doubt in doubts)
+    dropped, pieces = _dropped(doubts, total), []
+    for place, piece, doubt, link in read:
+        if not dropped[doubt]:
+            pieces.append((place, piece))
+            if not piece.isspace():
+                found[place].weight += -len(piece) if link else len(piece)
     return found, pieces
 
 
