@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
+from wardwatch.operators.history import length_of_stay_percentiles
 from wardwatch.operators.sponsors import sponsor_chain_roots
+from wardwatch.operators.visits import readmissions_by_month
 from wardwatch.plans import census, history
 
 from tests.compare import duckdb_connection
+from tests.fixtures import golden_rows, make_tables
 
 BRUTE_DAILY_CENSUS = """
 WITH q AS (
@@ -97,6 +101,15 @@ def test_stay_length_quantiles_are_within_rank_error(spark, data_root):
             assert below - 0.02 <= q <= at_most + 0.02
 
 
+def test_ended_stays_without_a_length_are_counted(spark):
+    t0, day = dt.datetime(2024, 3, 1, 9), dt.date(2024, 3, 1)
+    ends = [(day, "12:00"), (day, None), (None, "12:00"), (day, "8:00"), (day, "noon"), (None, ""), (None, None)]
+    stays = [(1, i, 101, t0, *end) for i, end in enumerate(ends)] + [(1, 9, 301, t0, day, "x")]
+    tables = make_tables(spark, golden_rows() | {"patient_going_in_room": stays})
+    got = {r.building_num: tuple(r)[1:] for r in length_of_stay_percentiles(tables).collect()}
+    assert got == {1: (1, 3.0, 3.0, 4), 3: (0, None, None, 1)}
+
+
 def test_distinct_census_patients_within_tolerance(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     exact = dict(
@@ -151,3 +164,20 @@ def test_arrivals_count_copies_once(spark, scratch):
     df = spark.createDataFrame(rows, "patient_num long, arival_serial long, arival_time timestamp")
     got = sorted(tuple(r) for r in arrivals_by_day(df).collect())
     assert got == [(dt.date(2024, 1, 1), 3, 1, 2), (dt.date(2024, 1, 2), 1, 1, 0)]
+
+
+def test_readmissions_with_equal_instants(spark):
+    rng = random.Random(2)
+    t0 = dt.datetime(2024, 3, 1)
+    visits = []
+    for serial in range(60):
+        begin = rng.randrange(40)
+        visits.append((rng.randrange(1, 6), serial, begin, begin + rng.choice([0, 0, 1, 5])))
+    rows = [(p, s, t0 + dt.timedelta(days=a), t0 + dt.timedelta(days=b)) for p, s, a, b in visits]
+    tables = make_tables(spark, {"admission_times": rows + rows[:9]})
+    for days in (1, 3):
+        got = readmissions_by_month(tables, days).agg({"discharges": "sum", "readmitted": "sum"}).first()
+        again = [
+            any(q == p and s != other and b <= a2 <= b + days for q, other, a2, _ in visits) for p, s, _, b in visits
+        ]
+        assert sorted(got) == sorted((len(visits), sum(again)))

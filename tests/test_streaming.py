@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from wardwatch.plans import access as batch_access
 from wardwatch.plans import bed_returns as batch_bed_returns
 from wardwatch.streaming.access import streaming_access_audit, streaming_outcome_counts_by_hour
@@ -132,3 +134,12 @@ def test_audit_keeps_no_credential(spark, data_root, scratch):
     state = spark.read.format("statestore").load(ckpt)
     assert state.schema["key"].dataType.fieldNames() == ["attempt_id"]
     assert state.where("value IS NOT NULL").select("value.*").distinct().count() <= 1
+
+
+def test_output_of_another_stream_is_refused(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    bed_returns_upsert_stream(spark, folder, f"{scratch}/table", f"{scratch}/first")
+    with pytest.raises(ValueError, match="another stream"):
+        bed_returns_upsert_stream(spark, folder, f"{scratch}/table", f"{scratch}/second")
+    again = bed_returns_upsert_stream(spark, folder, f"{scratch}/table", f"{scratch}/first")
+    assert again.count() == bed_returns_upsert_stream(spark, folder).count()

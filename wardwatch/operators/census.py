@@ -138,15 +138,21 @@ def with_companion_flag(df: DataFrame, companions: DataFrame) -> DataFrame:
     return exists_flag(df, companions, ["patient_num"], "has_companion")
 
 
-def classified_visits(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+def classified_visits(
+    tables: Tables, codes: Codes = DEFAULT_CODES, companions: bool = True
+) -> DataFrame:
     """``census_visits`` with sponsor_rank, has_companion and the six-way category.
 
+    Without ``companions`` their table is not read and has_companion is left out.
+
     The companion flag is joined first: the visits are already partitioned by patient
     number after the patient join, so only the companion table moves. The sponsor
     lookup (by the sponsor's number) comes last.
     """
-    flagged = with_companion_flag(census_visits(tables, codes), tables.companions)
-    visits = with_sponsor(flagged, tables.patient)
+    visits = census_visits(tables, codes)
+    if companions:
+        visits = with_companion_flag(visits, tables.companions)
+    visits = with_sponsor(visits, tables.patient)
     return visits.withColumn(
         "category",
         occupant_category("rank", "kinship_patient_num", "sponsor_rank", codes),

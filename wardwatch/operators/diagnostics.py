@@ -14,12 +14,13 @@ from wardwatch.codes import DEFAULT_CODES, Codes
 from wardwatch.operators.capacity import bed_capacity
 from wardwatch.operators.census import (
     census_visits,
+    classified_visits,
     current_census,
     empty_buildings,
     is_open,
     located_rooms,
 )
-from wardwatch.operators.occupancy import building_headcount, occupancy_counters, room_occupancy
+from wardwatch.operators.occupancy import building_headcount, room_occupancy
 from wardwatch.sources.tables import Tables
 
 MICROS_PER_DAY = 86_400_000_000
@@ -81,14 +82,20 @@ def repeated_census_patients(tables: Tables, codes: Codes = DEFAULT_CODES) -> Da
 
 def uncategorised_occupants(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per building: headcount, rows in the twelve category counters, and the rest."""
-    counters = occupancy_counters(tables, codes)
-    parts = [F.col(f"{c}_{t}") for c in codes.categories for t, _ in codes.room_types]
-    categorised = sum(parts[1:], parts[0])
-    return counters.select(
-        "building_num",
-        "headcount",
-        categorised.alias("categorised"),
-        (F.col("headcount") - categorised).alias("uncategorised"),
+    placed = F.col("category").isNotNull()
+    per_room = classified_visits(tables, codes, companions=False).groupBy("room_num").agg(
+        F.count("*").alias("headcount"), F.count_if(placed).alias("placed")
+    )
+    rooms = located_rooms(tables).select("room_num", "room_type", "building_num")
+    counted_types = F.col("room_type").isin(*[room_type for _, room_type in codes.room_types])
+    return (
+        per_room.join(rooms, "room_num")
+        .groupBy("building_num")
+        .agg(
+            F.sum("headcount").alias("headcount"),
+            F.sum(F.when(counted_types, F.col("placed")).otherwise(0)).alias("categorised"),
+        )
+        .withColumn("uncategorised", F.col("headcount") - F.col("categorised"))
     )
 
 

@@ -69,27 +69,39 @@ def length_of_stay_percentiles(tables: Tables, accuracy_k: int = 400) -> DataFra
     """Median and 90th percentile of room-stay length (hours) per building.
 
     A stay is measured when it has a departure date and a readable departure time and
-    does not end before it began. Lengths are sketched per room (KLL quantile sketches,
+    does not end before it began; ``unmeasured`` counts the other ended stays. Lengths are sketched per room (KLL quantile sketches,
     merged map-side), room sketches are merged per building, and quantiles are read
     from the merged sketch; rank error is about 1% at the default ``accuracy_k``.
     """
-    measured = tables.stays.select("room_num", stay_hours().alias("hours")).where(
-        F.col("hours") >= 0
-    )
-    per_room = measured.groupBy("room_num").agg(
-        F.kll_sketch_agg_double("hours", accuracy_k).alias("sketch")
+    ended = tables.stays.where(~is_open()).select("room_num", stay_hours().alias("hours"))
+    measured = F.when(F.col("hours") >= 0, F.col("hours"))
+    per_room = (
+        ended.withColumn("hours", measured)
+        .groupBy("room_num")
+        .agg(
+            F.kll_sketch_agg_double("hours", accuracy_k).alias("sketch"),
+            F.count_if(F.col("hours").isNull()).alias("unmeasured"),
+        )
     )
     rooms = located_rooms(tables).select("room_num", "building_num")
     merged = (
         per_room.join(rooms, "room_num")
         .groupBy("building_num")
-        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+        .agg(
+            F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("unmeasured").alias("unmeasured")
+        )
     )
+    stays = F.kll_sketch_get_n_double("sketch").cast("long")
+
+    def quantile(rank: float) -> Column:
+        return F.when(stays > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(rank)))
+
     return merged.select(
         "building_num",
-        F.kll_sketch_get_n_double("sketch").cast("long").alias("stays"),
-        F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_hours"),
-        F.kll_sketch_get_quantile_double("sketch", F.lit(0.9)).alias("p90_hours"),
+        stays.alias("stays"),
+        quantile(0.5).alias("median_hours"),
+        quantile(0.9).alias("p90_hours"),
+        "unmeasured",
     )
 
 

@@ -6,7 +6,7 @@ count once, and the placeholder patient, who stands for many people, is left out
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardwatch.codes import DEFAULT_CODES, Codes
@@ -15,6 +15,7 @@ from wardwatch.sources.tables import Tables
 
 VISIT = ["patient_num", "arival_serial"]
 NO_VISIT = -1
+DAY_MICROS = 86_400_000_000
 
 
 def visit_times(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
@@ -54,33 +55,29 @@ def readmissions_by_month(
     another visit, comes within ``days`` times 24 hours.
     """
     discharges = discharged_visits(tables, codes)
-    # Admissions sort before discharges of the same instant when read from the end, so the
-    # nearest later admission of a patient is one window away.
-    events = (
-        discharges.select("patient_num", "arival_serial", F.col("discharged_at").alias("at"), F.lit(0).alias("admission"))
-        .union(
-            visit_times(tables, codes)
-            .where("admitted_at IS NOT NULL")
-            .select("patient_num", "arival_serial", "admitted_at", F.lit(1))
-        )
-    )
-    later = Window.partitionBy("patient_num").orderBy("at").rangeBetween(0, Window.unboundedFollowing)
-    # The two earliest later admissions: one of them may be the discharged visit's own.
-    coming = F.slice(
-        F.array_sort(F.collect_list(F.when(F.col("admission") == 1, F.struct("at", "arival_serial"))).over(later)), 1, 2
+    events = discharges.select(*VISIT, F.col("discharged_at").alias("at"), F.lit(False).alias("admission")).union(
+        visit_times(tables, codes).where("admitted_at IS NOT NULL").select(*VISIT, "admitted_at", F.lit(True))
     )
+    # Read from the last event to the first, the next admission is a running minimum.
+    latest_first = Window.partitionBy("patient_num").orderBy(F.desc("micros"))
+    from_now = latest_first.rangeBetween(Window.unboundedPreceding, 0)
+    after_now = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+
+    def coming(serial: Column, window: WindowSpec) -> Column:
+        return F.min(F.when(F.col("admission"), F.struct("micros", serial.alias("serial")))).over(window)
+
+    own = F.col("arival_serial")
+    # A visit that ended as it began finds itself first. Of the next admissions at one instant,
+    # the smallest and the greatest serial are both its own only if there is no other.
+    first, last = coming(own, from_now), coming(-own, from_now)
+    other = F.when(
+        (first["serial"] != own) | (last["serial"] != -own), first["micros"]
+    ).otherwise(coming(own, after_now)["micros"])
     following = (
-        events.withColumn("coming", coming)
-        .where("admission = 0")
-        .withColumn(
-            "again",
-            F.exists(
-                "coming",
-                lambda a: (a["arival_serial"] != F.col("arival_serial"))
-                & (a["at"] <= F.col("at") + F.make_dt_interval(F.lit(days))),
-            ),
-        )
-        .select(*VISIT, "again")
+        events.withColumn("micros", F.unix_micros("at"))
+        .withColumn("next", other)
+        .where("NOT admission")
+        .select(*VISIT, F.coalesce(F.col("next") - F.col("micros") <= days * DAY_MICROS, F.lit(False)).alias("again"))
     )
     return (
         discharges.join(following, VISIT)

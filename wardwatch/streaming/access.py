@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators.access import access_audit
-from wardwatch.session import work_folder
 from wardwatch.sources.tables import read_table
 from wardwatch.streaming.common import (
     merge_batches,
     read_batches,
     read_table_before,
     run_available,
+    stream_folders,
     stream_table,
     write_batches,
 )
@@ -48,9 +48,7 @@ def streaming_access_audit(
     Each micro-batch writes a folder below ``output``. A restart with the same ``output`` and
     ``checkpoint`` resumes without losing or repeating attempts.
     """
-    base = None if output and checkpoint else work_folder(spark, "stream-access-audit")
-    output = output or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output, checkpoint = stream_folders(spark, "stream-access-audit", output, checkpoint)
 
     def audited(batch: DataFrame) -> DataFrame:
         return access_audit(batch, read_table(batch.sparkSession, source_dir, "users"))
@@ -75,9 +73,7 @@ def streaming_outcome_counts_by_hour(
 
     Late requests count in their own hour.
     """
-    base = None if output and checkpoint else work_folder(spark, "stream-outcomes-by-hour")
-    output = output or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output, checkpoint = stream_folders(spark, "stream-outcomes-by-hour", output, checkpoint)
 
     def counted(batch: DataFrame) -> DataFrame:
         audit = access_audit(batch, read_table(batch.sparkSession, source_dir, "users"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators.bed_returns import latest_per_ward
-from wardwatch.session import work_folder
 from wardwatch.streaming.common import (
     merge_batches,
     read_table_before,
     run_available,
+    stream_folders,
     stream_table,
 )
 
@@ -29,9 +29,7 @@ def bed_returns_upsert_stream(
     A late return replaces the stored one only when it is newer, or equally new with a
     greater id, so applying a batch again changes nothing.
     """
-    base = None if output and checkpoint else work_folder(spark, "stream-bed-returns")
-    output = output or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output, checkpoint = stream_folders(spark, "stream-bed-returns", output, checkpoint)
 
     def newest(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("reported_at", "return_id", "beds")).alias("latest")

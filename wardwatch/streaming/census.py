@@ -14,6 +14,7 @@ from wardwatch.streaming.common import (
     merge_batches,
     read_table_before,
     run_available,
+    stream_folders,
     stream_table,
 )
 
@@ -63,8 +64,7 @@ def streaming_census_by_building(
     that takes a large part of the stays is one row by then.
     """
     base = work_folder(spark, "stream-census")
-    output = output or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    output, checkpoint = stream_folders(spark, "stream-census", output, checkpoint)
     tables = Tables(spark, source_dir)
     write_table(visit_weights(tables, codes), f"{base}/visit_weights", "visit-weights")
     write_table(room_weights(tables), f"{base}/room_weights", "room-weights")

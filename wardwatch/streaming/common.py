@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardwatch.schemas import TABLE_SCHEMAS
+from wardwatch.session import work_folder
 from wardwatch.sources.tables import table_path
 from wardwatch.sources.versions import complete_versions
 
@@ -41,6 +42,21 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").load(source_dir)
 
 
+def stream_folders(
+    spark: SparkSession, purpose: str, output: str | None, checkpoint: str | None
+) -> tuple[str, str]:
+    """The folders a stream writes to; what is not given goes to a new work folder.
+
+    A stream without a checkpoint numbers its batches from 0 again, and would take those that
+    another stream left in ``output`` for its own. So that is an error.
+    """
+    base = None if output and checkpoint else work_folder(spark, purpose)
+    output, checkpoint = output or f"{base}/table", checkpoint or f"{base}/checkpoint"
+    if complete_versions(spark, output) and not _is_directory(spark, checkpoint):
+        raise ValueError(f"{output} holds another stream's batches; give its checkpoint or a new folder")
+    return output, checkpoint
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything available now, in as many micro-batches as needed, then stop."""
     query = writer.trigger(availableNow=True).start()
