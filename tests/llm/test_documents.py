@@ -171,13 +171,62 @@ def test_personal_data_formats_and_offsets(spark):
     assert {r["doc_id"]: r["t"] for r in clean.collect()}[2] == "[phone] from [ip] not 10.0.0.256"
 
 
-def test_local_phone_numbers_are_learnt_from_full_ones(spark):
-    rows = [
-        (i, f"call ({200 + i}) 555-{1000 + i} or +1 ({200 + i}) 555-{1000 + i} from 10.0.0.{i % 255}")
-        for i in range(300)
-    ]
-    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert all(len(r["spans"]) == len(r["base"]) + 1 for r in found)
+# Texts with loosely written personal data or look-alikes, all made up for the test.
+LOOSE = {
+    "email": ["please contact |mary.jones (at) web (dot) net", "mail |bob[at]clinic[dot]org"],
+    "ip": ["the server |10[.]20[.]30[.]4"],
+    "card": ["my card is |4111.1111.1111.1111", "credit card |4111 / 1111 / 1111 / 1111"],
+    "phone": ["please call |(269) 555-3296", "phone |269-555-3296"],
+}
+LOOK_ALIKES = ["in version 12.14.15", "on 2024-03-12 we", "they came home at last. Then", "years 2011-2012-2013-2014"]
+
+
+def test_loosely_written_data_is_weighed(spark):
+    rows = [(kind, text) for kind, texts in LOOSE.items() for text in texts] + [(None, t) for t in LOOK_ALIKES]
+    frame = spark.createDataFrame(
+        [(7, i, (t + " today").replace("|", "")) for i, (_, t) in enumerate(rows)], "doc_id long, n long, text string"
+    )
+    alone = {}
+    for i, (kind, text) in enumerate(rows):
+        start = text.find("|")
+        alone[i] = [] if kind is None else [(start, KINDS.index(kind), len(text) - 1)]
+    got = {r["n"]: [tuple(s) for s in r["spans"]] for r in personal_data(frame, "n").collect()}
+    assert got == alone
+    few = personal_data(frame.filter("n = 5"), "n").first()
+    assert [tuple(s) for s in few["spans"]] == alone[5]
+
+
+def test_base_spans_match_the_plain_patterns(spark):
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind, hit):
+        digits = [int(c) for c in hit if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in hit.split("."))
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    rng = random.Random(12)
+    pieces = ["a", "b@c", ".d", "@", ".", "1", "4111", "11 11", "-", " ", "+", "(2", ")", "255", "256", "é", "𝄞", "%"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(1500)]
+    texts += ["a@b" + ".c" * 60_000, "1 " * 60_000, "+1" + "2" * 60_000, "a " * 60_000 + "at b", "(" * 90_000]
+    texts += ["4111 1111-1111 1111" * 50, "1." * 900, "12-" * 900, "1[.]" * 900, "x at y dot " * 900]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data(frame).collect():
+        want = sorted(
+            (m.start(), k, m.end())
+            for k, kind in enumerate(KINDS)
+            for m in re.finditer(plain[kind], texts[row["doc_id"]])
+            if holds(kind, m.group())
+        )
+        assert [tuple(s) for s in row["base"]] == want, texts[row["doc_id"]][:80]
 
 
 def test_empty_tables(spark):
