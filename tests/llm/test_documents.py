@@ -144,6 +144,21 @@ def test_benchmark_matches_match_brute_force(spark, documents, texts, monkeypatc
         } == want
 
 
+def test_benchmark_blocks_agree_on_repeated_and_missing_ids(spark, monkeypatch):
+    from wardwatch.llm import decontamination
+
+    words = [f"w{i}" for i in range(60)]
+    phrase, other = " ".join(words[:13]), " ".join(words[20:33])
+    rows = [(1, phrase + " x"), (1, "y " + other), (None, phrase), (None, "z"), (2, f"{phrase} {other}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, phrase), ("b", other), ("c", " ".join([*words[1:13], "x"]))], "item_id string, text string")
+    want = sorted([(14, 13, ["b"]), (14, 14, ["c"]), (13, 13, []), (1, 0, []), (26, 26, ["b"])])
+    for block_words in (2_000_000, 1):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+        found = benchmark_matches(documents, benchmark).collect()
+        assert sorted((r["n_words"], r["n_hit"], r["items"]) for r in found) == want
+
+
 def test_personal_data_formats_and_offsets(spark):
     rows = [
         (1, "é𝄞 a.b@c.org, 4111 1111-1111 1111 and 4111 1111 1111 1112"),

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.common import quoted, row_key, text_slices
+from wardwatch.llm.common import quoted, row_key, stored, text_slices
 
 PHRASE_WORDS = 13
 # A document counts as contaminated when at least one word in this many is benchmark text.
@@ -192,37 +192,48 @@ def _ones(words: list[bytes]) -> Iterator[int]:
     return iter([1] * len(words))
 
 
-def _search(phrases: Broadcast):
-    """Searches each slice of documents as one shard."""
+def _search(phrases: Broadcast, again: bool, more: bool):
+    """Searches each slice of documents as one shard.
+
+    ``again`` tells that the documents come with the matches of other phrases, which are kept;
+    with ``more`` the texts are passed on for the next phrases.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             counts, places, items = phrases.value.find(texts)
+            if again:
+                for i, (spans, names) in enumerate(
+                    zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
+                ):
+                    known = [np.arange(s["start"], s["end"]) for s in spans]
+                    places[i] = np.unique(np.concatenate([places[i], *known])).astype(np.int64)
+                    items[i] = items[i] | set(names)
             spans = []
             for hit in places:
                 cuts = np.nonzero(np.diff(hit) > 1)[0] + 1
                 runs = [r for r in np.split(hit, cuts) if len(r)]
                 spans.append([{"start": int(r[0]), "end": int(r[-1]) + 1} for r in runs])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(counts),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-                ],
-                ["id", "n_words", "spans", "items"],
-            )
+            columns = {
+                "id": batch.column(0),
+                "n_words": pa.array(counts),
+                "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                "items": pa.array([sorted(i - {None}) for i in items], pa.list_(pa.string())),
+            }
+            if more:
+                columns["text"] = batch.column("text")
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
     """Benchmark items in blocks of bounded size."""
-    block: list[tuple[str, bytes]] = []
+    block: list[tuple[str | None, bytes]] = []
     held = 0
     for item, text in benchmark.toLocalIterator():
         encoded = (text or "").encode()
-        if item is None or not encoded:
+        if not encoded:
             continue
         block.append((item, encoded))
         held += encoded.count(b" ") + 1
@@ -250,7 +261,11 @@ def benchmark_matches(
     Returns ``id_column``, ``n_words``, ``n_hit`` (words inside any occurrence), ``spans``
     (merged stretches of such words, by word number, end exclusive), ``items`` (found items
     as sorted strings) and ``contaminated`` (at least one word in 20 is hit). Null and empty
-    texts have no words and no hits; further columns are ignored.
+    texts have no words and no hits; further columns are ignored. Every row of ``documents``
+    gives one row. Items without an id count as hits, but cannot be listed.
+
+    A large benchmark is searched in blocks, one after the other, so that the executors never
+    hold more than one.
     """
     spark = documents.sparkSession
     texts = documents.select(quoted(id_column).alias("id"), quoted(text_column).alias("text"))
@@ -259,23 +274,17 @@ def benchmark_matches(
         f"id {kind}, n_words long, spans array<struct<start long, end long>>, items array<string>"
     )
     wanted = benchmark.select(quoted(item_column).cast("string"), quoted(item_text_column))
-    passes = [
-        texts.mapInArrow(_search(spark.sparkContext.broadcast(Phrases(block, words))), schema)
-        for block in _blocks(wanted)
-    ] or [texts.mapInArrow(_search(spark.sparkContext.broadcast(Phrases([], words))), schema)]
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.union(more)
-        found = (
-            found.groupBy("id")
-            .agg(
-                F.max("n_words").alias("n_words"),
-                F.flatten(F.collect_list("spans")).alias("spans"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            )
-            .withColumn("spans", _merged("spans"))
-        )
+    blocks = _blocks(wanted)
+    block, found, again = next(blocks, []), texts, False
+    while block is not None:
+        following = next(blocks, None)
+        more = following is not None
+        phrases = spark.sparkContext.broadcast(Phrases(block, words))
+        found = found.mapInArrow(_search(phrases, again, more), schema + (", text string" if more else ""))
+        if more:
+            found = stored(found, "benchmark-matches")
+            phrases.unpersist()
+        block, again = following, True
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.withColumn("n_hit", hit).select(
         F.col("id").alias(id_column),
@@ -289,19 +298,6 @@ def benchmark_matches(
     )
 
 
-def _merged(spans: str) -> Column:
-    """Overlapping and touching spans joined."""
-    kind = "array<struct<start: bigint, end: bigint>>"
-    return F.expr(
-        f"""aggregate(array_sort({spans}), cast(array() as {kind}), (done, s) ->
-            if(size(done) > 0 and s.start <= element_at(done, -1).end,
-               concat(slice(done, 1, size(done) - 1), array(named_struct(
-                   'start', element_at(done, -1).start,
-                   'end', greatest(element_at(done, -1).end, s.end)))),
-               concat(done, array(s))))"""
-    )
-
-
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated by a benchmark, in their own columns."""
     keyed = documents.withColumn("__key", row_key("doc_id", "text"))

@@ -34,7 +34,7 @@ PATTERNS = {
 }
 LOOSE_PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]| at | AT ) ?[A-Za-z0-9-]++"
-    r"(?: ?(?:\.|\(dot\)|\[dot\]| dot | DOT ) ?[A-Za-z]{2,24}+)++",
+    r"(?:(?:\.| ?(?:\(dot\)|\[dot\]| dot | DOT ) ?)[A-Za-z]{2,24}+)++",
     "ip": r"(?<![0-9])[0-9]{1,3}(?: ?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\)| dot ) ?[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){2}[ ./_-]{1,3}[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9+(])\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{2,4}[ .-][0-9]{2,4}(?:[ .-][0-9]{2,4}){0,2}(?![0-9])",
