@@ -30,6 +30,7 @@ from wardwatch.streaming import census as s_census
 from tests.compare import diff, duckdb_connection
 
 CASES = {
+    "account_review": (access.account_review, access_sql.ACCOUNT_REVIEW_DEFAULT_SQL),
     "accepted_after_refusals": (access.accepted_after_refusals, access_sql.ACCEPTED_AFTER_REFUSALS_DEFAULT_SQL),
     "bed_return_history": (bed_returns.bed_return_history, bed_returns_sql.BED_RETURN_HISTORY_SQL),
     "monthly_peak_occupancy": (history.monthly_peak_occupancy, past_sql.MONTHLY_PEAK_OCCUPANCY_SQL),

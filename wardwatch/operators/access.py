@@ -292,3 +292,58 @@ def accepted_after_refusals(audit: DataFrame, min_refusals: int = 3) -> DataFram
         .where(F.col("ending").isNotNull() & (F.col("refusals") >= min_refusals))
         .select("ending.attempt_id", "user_name", "ending.received_at", "refusals", "first_refused_at")
     )
+
+
+def sharing_names(users: DataFrame) -> DataFrame:
+    """User names with a credential that another name has too; no credential in the output."""
+    held = users.where("credential IS NOT NULL AND credential <> ''").select("user_name", "credential")
+    shared = (
+        held.groupBy("credential")
+        .agg(F.min("user_name").alias("first"), F.max("user_name").alias("last"))
+        .where("first <> last")
+        .select("credential")
+    )
+    return held.join(shared, "credential", "left_semi").select("user_name").distinct()
+
+
+def account_review(
+    requests: DataFrame, users: DataFrame, days: int = 90, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
+    """One row per exact user name: may it log in, is it used, does it share a credential.
+
+    ``dormant`` marks names in an allowed group without an accepted attempt in the last
+    ``days`` times 24 hours before the latest request. Attempts are summed per name before
+    they meet the accounts, so a busy shared account moves as one row.
+    """
+    names = users.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.coalesce(F.bool_or(F.col("group_code").isin(*codes.allowed_groups)), F.lit(False)).alias("allowed"),
+    )
+    accepted = F.col("outcome") == "OK"
+    use = (
+        access_audit(requests, users, codes)
+        .where(F.col("user_name").isNotNull())
+        .groupBy("user_name")
+        .agg(
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(F.col("outcome").isin(*REFUSED_OUTCOMES)).alias("refused"),
+            F.max(F.when(accepted, F.col("received_at"))).alias("last_accepted_at"),
+        )
+    )
+    sharing = sharing_names(users).withColumn("shares", F.lit(True))
+    latest = requests.agg(F.max("received_at")).scalar()
+    unused = F.unix_micros(latest) - F.unix_micros("last_accepted_at") > days * 86_400_000_000
+    return (
+        names.join(use, "user_name", "left")
+        .join(sharing, "user_name", "left")
+        .select(
+            "user_name",
+            "accounts",
+            "allowed",
+            F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+            F.coalesce("refused", F.lit(0)).cast("long").alias("refused"),
+            "last_accepted_at",
+            (F.col("allowed") & F.coalesce(unused, F.lit(True))).alias("dormant"),
+            F.coalesce("shares", F.lit(False)).alias("shares_credential"),
+        )
+    )

@@ -86,3 +86,8 @@ def accepted_after_refusals(
 ) -> DataFrame:
     """Accepted logins after a run of refused ones, from the written audit."""
     return acc.accepted_after_refusals(access_audit(spark, source_dir), min_refusals)
+
+
+def account_review(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    t = tables_of(spark, source_dir)
+    return acc.account_review(t.requests, t.users, days)

@@ -133,3 +133,24 @@ SELECT max(attempt_id) FILTER (WHERE outcome = 'OK') AS attempt_id, user_name,
 FROM counted GROUP BY user_name, run
 HAVING count(*) FILTER (WHERE outcome = 'OK') = 1 AND count(*) FILTER (WHERE outcome <> 'OK') >= 3
 """
+
+ACCOUNT_REVIEW_DEFAULT_SQL = f"""
+WITH {AUDIT_CTE}
+SELECT n.user_name, n.accounts, n.allowed,
+       count(a.attempt_id) FILTER (WHERE a.outcome = 'OK') AS accepted,
+       count(a.attempt_id) FILTER (WHERE a.outcome IN {_REFUSED}) AS refused,
+       max(a.received_at) FILTER (WHERE a.outcome = 'OK') AS last_accepted_at,
+       n.allowed AND COALESCE(max(a.received_at) FILTER (WHERE a.outcome = 'OK')
+                              < (SELECT max(received_at) FROM requests) - INTERVAL 2160 HOUR,
+                              true) AS dormant,
+       n.shares_credential
+FROM (
+    SELECT u.user_name, count(*) AS accounts,
+           COALESCE(bool_or(u.group_code IN (1001, 1005, 1010)), false) AS allowed,
+           bool_or(u.credential IS NOT NULL AND u.credential <> '' AND EXISTS (
+               SELECT 1 FROM users o WHERE o.credential = u.credential AND o.user_name <> u.user_name
+           )) AS shares_credential
+    FROM users u GROUP BY u.user_name
+) n LEFT JOIN audit a ON a.user_name = n.user_name
+GROUP BY n.user_name, n.accounts, n.allowed, n.shares_credential
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import diagnostics as diag
-from wardwatch.operators import links
+from wardwatch.operators import links, relief
 from wardwatch.plans.common import tables_of
 from wardwatch.session import work_folder
 
@@ -42,6 +42,10 @@ def bed_return_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
     return diag.bed_return_discrepancies(tables_of(spark, source_dir))
 
 
+def relieve_full_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return relief.relieve_full_rooms(tables_of(spark, source_dir))
+
+
 def source_link_audit(
     spark: SparkSession, source_dir: str, quarantine: str | None = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.operators import forecast, past, tracing, visits
 from wardwatch.operators import history as hist
-from wardwatch.operators import past, tracing, visits
 from wardwatch.operators.sponsors import sponsor_chain_roots as walk_chains
 from wardwatch.plans.common import tables_of, write_table
 
@@ -52,6 +52,10 @@ def monthly_peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return past.monthly_peak_occupancy(tables_of(spark, source_dir))
 
 
+def occupancy_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.occupancy_forecast(tables_of(spark, source_dir))
+
+
 def stay_timeline(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Write the repaired stays as a table and return it read back."""
     return write_table(tracing.stay_timeline(tables_of(spark, source_dir)), path, "stay-timeline")
