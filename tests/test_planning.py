@@ -13,6 +13,7 @@ from wardwatch.operators import forecast, past, relief
 from wardwatch.operators.access import account_review
 from wardwatch.operators.census import current_census
 from wardwatch.operators.occupancy import building_headcount
+from wardwatch.plans import diagnostics
 from wardwatch.sources.tables import Tables
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def check_moves(tables: Tables) -> int:
         for r in tables.room.collect()
         if building.get(r.f_w_code) in known
     }
-    moves = relief.relieve_full_rooms(tables).collect()
+    moves = diagnostics.relieve_full_rooms(tables.spark, tables).collect()
     given_up, received, stuck = defaultdict(list), Counter(), Counter()
     for m in moves:
         assert (m.patient_num, m.arival_serial) in occupants[m.from_room_num]
@@ -136,5 +137,5 @@ def test_account_review_of_unused_and_empty_accounts(spark):
 
 def test_plans_of_an_empty_hospital_are_empty(spark):
     empty = make_tables(spark, {})
-    assert relief.relieve_full_rooms(empty).count() == 0
+    assert diagnostics.relieve_full_rooms(spark, empty).count() == 0
     assert forecast.occupancy_forecast(empty).count() == 0

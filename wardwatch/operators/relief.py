@@ -82,13 +82,20 @@ def _free_places(rooms: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def relieve_full_rooms(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+def room_occupants(tables: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """The distinct visits of the census in each room."""
+    return census_visits(tables, codes).select("room_num", *VISIT).distinct()
+
+
+def relieve_full_rooms(
+    tables: Tables, occupants: DataFrame, codes: Codes = DEFAULT_CODES
+) -> DataFrame:
     """One row per occupant that an overfull or closed room gives up, and where to.
 
-    Occupants are distinct visits of the census. A room gives up exactly as many as it has
-    too many; ``to_room_num`` is NULL where the building has no free place of that type left.
+    ``occupants`` is the result of ``room_occupants``; it is read several times, so a written
+    table saves work. A room gives up exactly as many as it has too many; ``to_room_num`` is
+    NULL where the building has no free place of that type left.
     """
-    occupants = census_visits(tables, codes).select("room_num", *VISIT).distinct()
     counts = occupants.groupBy("room_num").agg(F.count(F.lit(1)).alias("occupants"))
     rooms = (
         room_places(tables, codes)

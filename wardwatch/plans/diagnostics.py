@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators import diagnostics as diag
 from wardwatch.operators import links, relief
-from wardwatch.plans.common import tables_of
+from wardwatch.plans.common import tables_of, write_table
 from wardwatch.session import work_folder
 
 
@@ -43,7 +43,10 @@ def bed_return_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def relieve_full_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return relief.relieve_full_rooms(tables_of(spark, source_dir))
+    """Plan the moves from a written table of the rooms' occupants."""
+    tables = tables_of(spark, source_dir)
+    occupants = write_table(relief.room_occupants(tables), None, "room-occupants")
+    return relief.relieve_full_rooms(tables, occupants)
 
 
 def source_link_audit(
