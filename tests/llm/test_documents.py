@@ -83,6 +83,18 @@ def test_large_groups_of_near_copies_hold_together(spark, monkeypatch):
     assert {r["component_id"] for r in near_duplicates(frame).collect()} == {0}
 
 
+
+def test_sizes_at_the_limit_of_similarity_are_linked(spark):
+    # A text of n words has n - 4 shingles; each pair holds 85 of 100 shingles or one fewer.
+    rows = []
+    for i in range(12):
+        shared = [f"w{i}x{j}" for j in range(104)]
+        rows += [(10 * i, " ".join(shared)), (10 * i + 1, " ".join(shared[: 89 - i % 2]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame).collect()}
+    assert got == {d: d - d % 10 if d // 10 % 2 == 0 else d for d, _ in rows}
+
+
 def test_pairs_inside_a_large_family_of_similar_texts(spark, monkeypatch):
     from wardwatch.llm import near_duplicates as module
 

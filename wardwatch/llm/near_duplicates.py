@@ -13,6 +13,7 @@ independent trees bring the recall of every single link close to one.
 * Members of a large node that are still apart are then dealt anew by what they are connected
   with, and every two parts are compared in a task of their own. So all members of a node
   meet unless they are already connected, whatever its size.
+* Members of a small node leave it if no other one is near enough in size to be linked.
 * Equal shingle sets are one member from the start, and later trees skip the nodes whose
   members are already connected.
 """
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.llm.common import (
@@ -272,11 +273,16 @@ def near_duplicates(
     distinct = stored(
         sketched.filter("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("branches").alias("branches")),
+        .agg(
+            F.min("id").alias("id"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("branches").alias("branches"),
+        ),
         "distinct-texts",
     )
-    nodes = stored(_nodes(distinct, trees), "join-nodes")
-    members = nodes.select("id").distinct()
+    nodes = stored(_nodes(distinct, trees, percent), "join-nodes")
+    # Written first, so that Spark knows their size when it chooses how the texts are joined.
+    members = stored(nodes.select("id").distinct(), "join-members")
     with arrow_rows(documents.sparkSession, 2000):
         sets = stored(
             texts.join(respread(members), "id", "left_semi").mapInArrow(
@@ -321,15 +327,31 @@ def near_duplicates(
     )
 
 
-def _nodes(distinct: DataFrame, trees: int) -> DataFrame:
+def _of_like_size(rows: DataFrame, percent: int) -> DataFrame:
+    """The members of small nodes that have another member near enough in size to be linked.
+
+    Of two linked sets, the smaller has at least ``percent`` of the larger one's size. So the
+    next smaller and the next larger member decide, and no link is lost.
+    """
+    by_size = Window.partitionBy("node").orderBy("n_shingles")
+    size = F.col("n_shingles")
+    smaller, larger = F.lag(size).over(by_size), F.lead(size).over(by_size)
+    near = F.coalesce(100 * smaller >= percent * size, F.lit(False)) | F.coalesce(
+        100 * size >= percent * larger, F.lit(False)
+    )
+    # Dealt anew, so that the join that ``rows`` comes from can still split a hot node.
+    return rows.repartition("node").withColumn("near", near).filter("near")
+
+
+def _nodes(distinct: DataFrame, trees: int, percent: int) -> DataFrame:
     """The nodes in which documents are compared: tree, node, part, id and large."""
     tree = F.explode(F.array(*[F.lit(t) for t in range(trees)])).alias("tree")
-    rows = distinct.select("id", "branches", tree)
+    rows = distinct.select("id", "n_shingles", "branches", tree)
     paths = []
     for level in range(LEVELS):
         before = F.col("tree") if level == 0 else paths[-1]
         paths.append(F.xxhash64(before, F.col("branches")[F.col("tree") * LEVELS + level]))
-    rows = rows.select("id", "tree", F.array(*paths).alias("path"))
+    rows = rows.select("id", "n_shingles", "tree", F.array(*paths).alias("path"))
     small = []
     for level in range(LEVELS):
         rows = rows.withColumn("node", F.col("path")[level])
@@ -338,7 +360,7 @@ def _nodes(distinct: DataFrame, trees: int) -> DataFrame:
         if level == 0:
             rows = stored(rows, "first-branches")
         small.append(
-            rows.filter(f"size <= {NODE_LIMIT}").select(
+            _of_like_size(rows.filter(f"size <= {NODE_LIMIT}"), percent).select(
                 "tree", "node", F.lit(0).alias("part"), "id", F.lit(False).alias("large")
             )
         )
