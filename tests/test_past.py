@@ -156,3 +156,36 @@ def test_dangling_rows_are_set_aside(spark, scratch):
 
 def test_cube_of_an_empty_hospital_has_a_grand_total(spark):
     assert [tuple(r) for r in occupancy_cube(make_tables(spark, {})).collect()] == [("", None, None, None, 0, 0, 0)]
+
+
+def test_tracing_goes_on_over_new_year_in_a_room_that_is_never_empty(spark):
+    def day(n):
+        return dt.datetime(2022, 12, 1) + dt.timedelta(days=n)
+
+    stays = [(i, 1, 1, day(20 * i), day(20 * i + 25)) for i in range(40)]
+    stays += [(50, 1, 2, day(0), None), (7, 2, 2, day(400), day(401)), (51, 1, 1, day(900), None)]
+    timeline = spark.createDataFrame(
+        stays, "patient_num long, arival_serial long, room_num long, going_in_time timestamp, left_at timestamp"
+    )
+    room = spark.createDataFrame([(1,), (2,)], "room_num long")
+    got = {r.patient_num: (r.exposed_at, r.room_num, r.exposed_by) for r in tracing.infection_tracing(timeline, room, 0).collect()}
+    assert got == {i: (day(20 * i), 1, i - 1) for i in range(1, 40)} | {50: (day(400), 2, 7)}
+
+
+def test_tracing_moves_the_stays_only_when_they_are_dealt(spark, monkeypatch):
+    # The infection passes through a chain of rooms, one patient and one round at a time.
+    stays = [(i, r, r, hours(10 * r + 5 * (r > i)), hours(10 * r + 8)) for i in range(6) for r in (i, i + 1)]
+    timeline = spark.createDataFrame(
+        stays, "patient_num long, arival_serial long, room_num long, going_in_time timestamp, left_at timestamp"
+    )
+    room = spark.range(7).withColumnRenamed("id", "room_num")
+    plans = []
+    write = tracing._add_earlier
+
+    def watched(known, found, step):
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return write(known, found, step)
+
+    monkeypatch.setattr(tracing, "_add_earlier", watched)
+    assert tracing.infection_tracing(timeline, room, 0).count() == 5
+    assert len(plans) > 10 and not any("Exchange" in p for p in plans[1:])
