@@ -263,3 +263,30 @@ def test_empty_tables(spark):
     assert repeated_passages(empty).count() == 0
     assert benchmark_matches(empty, benchmark).count() == 0
     assert personal_data(empty).count() == 0
+
+
+def test_texts_stay_in_place_when_members_of_nodes_are_picked(spark, monkeypatch):
+    from wardwatch.llm import near_duplicates as module
+
+    texts = spark.range(5000).selectExpr("id", "concat('text ', id) AS text")
+    members = spark.range(3, 5000, 7).union(spark.range(3, 5000, 14))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plans, wanted = [], {r.id for r in members.collect()}
+        write = module.stored
+
+        def watched(df, purpose):
+            if purpose == "shingle-sets":
+                plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return write(df, purpose)
+
+        monkeypatch.setattr(module, "stored", watched)
+        assert near_duplicates(texts, "id").count() == 5000
+        assert "SortMergeJoin" not in plans[0] and "BroadcastHashJoin" in plans[0]
+        picked = {r.id: r.text for r in module._probably_among(texts, members).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert wanted <= picked.keys() and len(picked) < len(wanted) + 50
+    assert picked[3] == "text 3"

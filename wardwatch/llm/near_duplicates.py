@@ -47,6 +47,7 @@ EARLY_TREES = 2
 LEVELS = 3
 NODE_LIMIT = 256
 PIVOTS = 4
+MARKS = 2**26
 
 
 def shingle_set(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -281,13 +282,9 @@ def near_duplicates(
         "distinct-texts",
     )
     nodes = stored(_nodes(distinct, trees, percent), "join-nodes")
-    # Written first, so that Spark knows their size when it chooses how the texts are joined.
-    members = stored(nodes.select("id").distinct(), "join-members")
     with arrow_rows(documents.sparkSession, 2000):
         sets = stored(
-            texts.join(respread(members), "id", "left_semi").mapInArrow(
-                _sets(words), "id long, shingles binary"
-            ),
+            _probably_among(texts, nodes).mapInArrow(_sets(words), "id long, shingles binary"),
             "shingle-sets",
         ).dropDuplicates(["id"])
 
@@ -327,6 +324,29 @@ def near_duplicates(
     )
 
 
+def _probably_among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``members``, and few others; no text is shuffled.
+
+    Each member marks one of ``MARKS`` bits. The bits are at most 2**20 words of 64, so every
+    task can hold them, however many members there are. Others whose bit is marked by chance
+    only cost their shingle set: they are in no node, so nothing is compared with them.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, place = F.shiftright(bit, 6).alias("word"), F.pmod(bit, F.lit(64)).cast("int").alias("place")
+    marks = (
+        members.select(word, place)
+        .distinct()
+        .groupBy("word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("marked"))
+    )
+    return (
+        texts.select("id", "text", word, place)
+        .join(F.broadcast(marks), "word")
+        .where(F.getbit("marked", F.col("place")) == 1)
+        .select("id", "text")
+    )
+
+
 def _of_like_size(rows: DataFrame, percent: int) -> DataFrame:
     """The members of small nodes that have another member near enough in size to be linked.
 
